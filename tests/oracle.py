@@ -1,0 +1,58 @@
+"""Compare a Spark DataFrame with SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ("event_rows", "event_lines", "batch_arrivals", "dataset_profiles")
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v, digits: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, digits)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def rows_of_spark(df, columns) -> list[tuple]:
+    return [tuple(r[c] for c in columns) for r in df.select(*columns).collect()]
+
+
+def rows_of_sql(con, sql: str, columns) -> list[tuple]:
+    res = con.execute(sql)
+    names = [d[0] for d in res.description]
+    idx = [names.index(c) for c in columns]
+    return [tuple(r[i] for i in idx) for r in res.fetchall()]
+
+
+def assert_same_rows(df, con, sql: str, digits: int = 6, columns=None) -> int:
+    """Equal as multisets of rows, with floats rounded; returns the row count."""
+    columns = list(columns or df.columns)
+    got = Counter(tuple(_norm(v, digits) for v in r) for r in rows_of_spark(df, columns))
+    want = Counter(tuple(_norm(v, digits) for v in r) for r in rows_of_sql(con, sql, columns))
+    if got != want:
+        extra = list((got - want).items())[:5]
+        missing = list((want - got).items())[:5]
+        raise AssertionError(
+            f"rows differ: {sum(got.values())} got vs {sum(want.values())} wanted; "
+            f"unexpected {extra}; missing {missing}"
+        )
+    return sum(got.values())
