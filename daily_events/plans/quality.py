@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -188,13 +187,21 @@ GROUP BY ALL
 """
 
 
-def _normalize_type(values: pd.Series) -> pd.Series:
-    # NFKC folds full-width letters and the no-break space; strip() removes any
-    # Unicode white space around the value; lower() folds letter case.
-    return values.map(lambda s: unicodedata.normalize("NFKC", s).strip().lower())
+def type_normalizer():
+    """Arrow-batched UDF: NFKC, then surrounding white space removed, then lower case.
 
+    NFKC folds full-width letters and the no-break space; ``strip`` removes any
+    Unicode white space around the value.  The function is built here so that
+    it travels to the Python workers by value and needs only the standard
+    library there.
+    """
+
+    def normalize(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return values.map(lambda s: unicodedata.normalize("NFKC", s).strip().lower())
 
-normalize_type = F.pandas_udf(_normalize_type, T.StringType())
+    return F.pandas_udf(normalize, T.StringType())
 
 
 def event_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +215,7 @@ def event_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("event_type").isNotNull())
         .groupBy("event_type")
         .agg(F.count(F.lit(1)).alias("events"))
-        .withColumn("normalized_type", normalize_type("event_type"))
+        .withColumn("normalized_type", type_normalizer()("event_type"))
     )
     shared = (
         types.groupBy("normalized_type")

@@ -52,3 +52,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """True if the folder ``path`` directly holds Parquet files or partitions."""
+    fs, p = _fs(spark, path)
+    for s in fs.listStatus(p):
+        name = s.getPath().getName()
+        if name.endswith(".parquet") or (s.isDirectory() and "=" in name):
+            return True
+    return False
