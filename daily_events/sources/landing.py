@@ -33,7 +33,7 @@ def lines_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Each file is one input row (``wholetext``), split at ``\\n`` in the executor
     that read it; line numbers start at 1.  A zero-byte file has no lines.
     """
-    raw = spark.read.option("wholetext", True).text(paths)
+    raw = spark.read.text(paths, wholetext=True)
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return (
         raw.where(F.length("value") > 0)
