@@ -55,10 +55,12 @@ def field_value(raw: Column, doubled_quotes: bool = False) -> Column:
     quoted-empty fields are NULL.  Unquoted text is kept exactly, blanks included.
     """
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    # One left-to-right pass, so an escaped quote is never unescaped twice.
+    body = F.substring(raw, F.lit(2), F.length(raw) - 2)
+    # One left-to-right pass, so an escaped quote is never unescaped twice; the
+    # regular expression only runs on the few fields that hold an escape.
     escape = r'\\"|""' if doubled_quotes else r'\\"'
-    body = F.regexp_replace(raw, r'^"|"\z', "")
-    unescaped = F.regexp_replace(body, escape, '"')
+    has_escape = body.contains('\\"') | body.contains('""') if doubled_quotes else body.contains('\\"')
+    unescaped = F.when(has_escape, F.regexp_replace(body, escape, '"')).otherwise(body)
     return (
         F.when(raw.isNull() | (raw == ""), F.lit(None).cast("string"))
         .when(quoted, F.nullif(unescaped, F.lit("")))
