@@ -160,6 +160,19 @@ def rejected_headers(lines: DataFrame) -> DataFrame:
     return h.where(F.lower("header") != F.lit(STANDARD_HEADER.lower())).select("file_path", "header")
 
 
+def declared_schema_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files the declared schema rejects, with the header they carry."""
+    return rejected_headers(event_lines(spark, tables_dir))
+
+
+DECLARED_SCHEMA_REJECTED_FILES_SQL = """
+SELECT file_path, regexp_replace(line, '\\r$', '') AS header
+FROM event_lines
+WHERE line_no = 1
+  AND lower(regexp_replace(line, '\\r$', '')) <> 'event_id,user_id,event_type,amount,event_time,channel,props'
+"""
+
+
 def declared_schema_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records of the files whose header matches the declared schema.
 

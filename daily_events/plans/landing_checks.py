@@ -283,6 +283,16 @@ def validate_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per landing file and validation outcome (reason NULL: valid).
+
+    The daily report a sender gets about its files; counts are combined
+    map-side per (file, reason).
+    """
+    checked = validate_records(event_lines(spark, tables_dir))
+    return checked.groupBy("file_path", "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
 def batch_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every landing record, write clean and quarantine tables, report.
 

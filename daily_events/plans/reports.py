@@ -294,19 +294,20 @@ def _ranked(top: DataFrame, order) -> DataFrame:
 
 
 def heavy_users_by_event_count(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` users with the most rows and their share of all rows (key skew)."""
+    """The ``k`` users with the most rows and their share of all rows (key skew).
+
+    The per-user counts are combined map-side, so the hot user is never one
+    reducer's whole input.  The total row count is a scalar subquery over the
+    same counts, NULL users included.
+    """
     rows = event_rows(spark, tables_dir).select("user_id")
     per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
-    # The total is a sum over the per-user counts (NULL users included), one
-    # row reached by a cross-product-free scalar subquery.
-    total = per_user.agg(F.sum("events").alias("_total"))
+    total = per_user.agg(F.sum("events")).scalar()
     top = per_user.where(F.col("user_id").isNotNull()).orderBy(
         F.desc("events"), F.asc("user_id")
     ).limit(k)
     ranked = _ranked(top, [F.desc("events"), F.asc("user_id")])
-    return ranked.join(F.broadcast(total), how="cross").select(
-        "rank", "user_id", "events", (F.col("events") / F.col("_total")).alias("share")
-    )
+    return ranked.select("rank", "user_id", "events", (F.col("events") / total).alias("share"))
 
 
 HEAVY_USERS_BY_EVENT_COUNT_SQL = """

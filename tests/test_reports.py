@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from daily_events.plans import landing_checks, quality, reports
+from daily_events.plans import jobs, landing_checks, quality, reports
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -36,6 +36,7 @@ CASES = [
     (landing_checks.manifest_reconciliation, landing_checks.MANIFEST_RECONCILIATION_SQL),
     (landing_checks.arrival_latency, landing_checks.ARRIVAL_LATENCY_SQL),
     (landing_checks.batch_name_resolution, landing_checks.BATCH_NAME_RESOLUTION_SQL),
+    (jobs.declared_schema_rejected_files, jobs.DECLARED_SCHEMA_REJECTED_FILES_SQL),
 ]
 
 
