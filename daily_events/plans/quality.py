@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daily_events.functions.keys import version_digest
 from daily_events.sources.landing import batch_of_path
 from daily_events.sources.tables import dataset_profiles, event_lines, event_rows
 
@@ -82,19 +83,21 @@ USING (dataset, batch_date, loaded_at)
 def duplicate_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event ids in two or more rows: rows, distinct versions, batches, load span.
 
-    Versions compare NULL equal to NULL and NaN equal to NaN (Spark's grouping
-    semantics).  The first aggregation collapses identical (id, version, batch)
-    rows map-side; the distinct counts then run over that smaller set.
+    Versions are compared by a digest of their columns (NULL equal to NULL, NaN
+    equal to NaN), so the shuffle carries 32 bytes per row instead of the full
+    version with its long texts.  The first aggregation collapses identical
+    (id, version, batch) rows map-side; the distinct counts then run over that
+    smaller set.
     """
     rows = event_rows(spark, tables_dir).where(F.col("event_id").isNotNull())
-    level1 = rows.groupBy("event_id", *VERSION, *BATCH).agg(
+    level1 = rows.groupBy("event_id", version_digest(rows, VERSION).alias("_v"), *BATCH).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("loaded_at").alias("_first"),
         F.max("loaded_at").alias("_last"),
     )
     per_id = level1.groupBy("event_id").agg(
         F.sum("_n").alias("occurrences"),
-        F.count_distinct(F.struct(*VERSION)).alias("versions"),
+        F.count_distinct("_v").alias("versions"),
         F.count_distinct(F.struct(*BATCH)).alias("batches"),
         F.min("_first").alias("first_loaded_at"),
         F.max("_last").alias("last_loaded_at"),
@@ -131,7 +134,7 @@ def redelivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     in_first = (F.col("loaded_at") == F.col("first_loaded_at")).cast("int")
     in_last = (F.col("loaded_at") == F.col("last_loaded_at")).cast("int")
-    per_version = ends.groupBy(*BATCH, "event_id", *VERSION).agg(
+    per_version = ends.groupBy(*BATCH, "event_id", version_digest(rows, VERSION).alias("_v")).agg(
         F.max(in_first).alias("_f"), F.max(in_last).alias("_l")
     )
     per_id = per_version.groupBy(*BATCH, "event_id").agg(
@@ -247,10 +250,13 @@ def missing_batch_dates(
         ),
     )
     loaded = event_rows(spark, tables_dir).select(*BATCH)
+    # Paths are made distinct first, so the path pattern runs once per file.
     b = batch_of_path("file_path")
     landed = (
         event_lines(spark, tables_dir)
         .where(F.col("line_no") > 1)
+        .select("file_path")
+        .distinct()
         .select(b["dataset"].alias("dataset"), b["batch_date"].alias("batch_date"))
     )
     present = loaded.unionByName(landed).distinct()

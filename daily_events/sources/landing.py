@@ -87,6 +87,19 @@ def _with_header(lines: DataFrame) -> DataFrame:
     return data_lines(lines).join(headers(lines).select("file_path", "names"), "file_path")
 
 
+def _columns_by_header(
+    parsed: DataFrame, doubled_quotes: bool, columns: tuple[str, ...], keep: tuple[str, ...]
+) -> DataFrame:
+    # ``parsed`` holds ``text`` (one record line) and ``names`` (its header).
+    fields = csvtext.split_fields(F.col("text"))
+    with_fields = parsed.select(*keep, fields.alias("_fields"), "names")
+    out = []
+    for c in columns:
+        raw = F.get(F.col("_fields"), F.array_position(F.col("names"), F.lit(c)).cast("int") - 1)
+        out.append(csvtext.field_value(raw, doubled_quotes).alias(c))
+    return with_fields.select(*out, *keep)
+
+
 def records(
     lines: DataFrame,
     doubled_quotes: bool = False,
@@ -100,13 +113,40 @@ def records(
     fields past the header are dropped.  Enclosing quotes are removed, ``\\"``
     inside them is a quote, and with ``doubled_quotes`` so is ``""``.
     """
-    fields = csvtext.split_fields(F.col("text"))
-    parsed = _with_header(lines).select(*keep, fields.alias("fields"), "names")
-    out = []
-    for c in columns:
-        raw = F.get(F.col("fields"), F.array_position(F.col("names"), F.lit(c)).cast("int") - 1)
-        out.append(csvtext.field_value(raw, doubled_quotes).alias(c))
-    return parsed.select(*out, *keep)
+    return _columns_by_header(_with_header(lines), doubled_quotes, columns, keep)
+
+
+def file_records(
+    spark: SparkSession,
+    paths: str | list[str],
+    doubled_quotes: bool = False,
+    columns: tuple[str, ...] = LANDING_COLUMNS,
+    keep: tuple[str, ...] = ("file_path",),
+) -> DataFrame:
+    """Records of landing CSV files read straight from storage, as ``records``.
+
+    Each file is one input row, so its header travels with its lines inside
+    the task that read it: no join and no shuffle, whatever the number of files.
+    Part files are bounded in size, which bounds the work of one task.
+    """
+    raw = spark.read.text(paths, wholetext=True).where(F.length("value") > 0)
+    file_lines = F.split(F.regexp_replace(F.col("value"), r"\n\z", ""), "\n")
+    header = csvtext.strip_cr(F.element_at(file_lines, 1))
+    per_file = raw.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.split(F.lower(header), ",").alias("names"),
+        file_lines.alias("_lines"),
+    )
+    exploded = per_file.select(
+        "file_path",
+        "names",
+        F.posexplode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias("_pos", "_line"),
+    )
+    text = csvtext.strip_cr(F.col("_line"))
+    parsed = exploded.select(
+        "file_path", "names", (F.col("_pos") + 2).cast("bigint").alias("line_no"), text.alias("text")
+    ).where(F.col("text") != "")
+    return _columns_by_header(parsed, doubled_quotes, columns, keep)
 
 
 def typed(records_df: DataFrame) -> DataFrame:

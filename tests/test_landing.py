@@ -138,3 +138,19 @@ def test_lines_from_files(spark, tmp_path):
 def test_no_python_in_parse_plan(odd_lines):
     plan = plan_text(landing.typed_records(odd_lines))
     assert "EvalPython" not in plan and "ArrowEval" not in plan
+
+
+def test_file_records_equal_line_records(spark, tmp_path):
+    # Made-up landing files with a reordered header, a CR ending and a blank line.
+    folder = tmp_path / "events_2026_01_07.csv"
+    folder.mkdir()
+    (folder / "part-00000-a-c000.csv").write_text(
+        'event_id,user_id,event_type,amount\n1,2,"a,b",3\r\n\n4,5,,6\n'
+    )
+    (folder / "part-00001-b-c000.csv").write_text("USER_ID,EVENT_ID\n7,8")
+    (folder / "part-00002-c-c000.csv").write_text("")
+    via_lines = landing.records(landing.lines_from_files(spark, str(folder)))
+    direct = landing.file_records(spark, str(folder))
+    assert Counter(direct.collect()) == Counter(via_lines.collect())
+    assert direct.count() == 3
+    assert "Exchange" not in plan_text(direct)
