@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daily_events.operators.enrich import enrich_events
@@ -148,16 +148,19 @@ def configured_dataset_scan(
     return landing.records(files, keep=())
 
 
+def declared_header() -> Column:
+    """True for a header that names the declared columns in order (case ignored)."""
+    return F.lower(F.col("header")) == F.lit(STANDARD_HEADER.lower())
+
+
 def accepted_headers(lines: DataFrame) -> DataFrame:
     """Files whose header is exactly the declared columns in order (case ignored)."""
-    h = landing.headers(lines)
-    return h.where(F.lower("header") == F.lit(STANDARD_HEADER.lower())).select("file_path")
+    return landing.headers(lines).where(declared_header()).select("file_path")
 
 
 def rejected_headers(lines: DataFrame) -> DataFrame:
     """Files rejected by the declared schema, with the header they carry."""
-    h = landing.headers(lines)
-    return h.where(F.lower("header") != F.lit(STANDARD_HEADER.lower())).select("file_path", "header")
+    return landing.headers(lines).where(~declared_header()).select("file_path", "header")
 
 
 def declared_schema_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,8 +183,8 @@ def declared_schema_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns are never assigned by position across differing headers.
     """
     lines = event_lines(spark, tables_dir)
-    accepted = lines.join(accepted_headers(lines), "file_path", "left_semi")
-    return landing.typed_records(accepted).select(*LANDING_COLUMNS, "file_path")
+    rows = landing.typed_records(lines, header_filter=declared_header())
+    return rows.select(*LANDING_COLUMNS, "file_path")
 
 
 def multi_date_scan(
@@ -198,16 +201,19 @@ def multi_date_scan(
     the date parsed from it.
     """
     Batch(dataset, first.isoformat())
-    rows = landing.with_batch(landing.typed_records(event_lines(spark, tables_dir)))
-    chosen = rows.where(
-        (F.col("dataset") == dataset) & F.col("batch_date").between(F.lit(first), F.lit(last))
-    )
-    return chosen.select(*LANDING_COLUMNS, "batch_date")
+    b = landing.batch_of_path("file_path")
+    in_range = (b["dataset"] == dataset) & b["batch_date"].between(F.lit(first), F.lit(last))
+    rows = landing.typed_records(event_lines(spark, tables_dir), files=in_range)
+    return landing.with_batch(rows).select(*LANDING_COLUMNS, "batch_date")
 
 
-def landing_enriched(lines: DataFrame, keep: tuple[str, ...] = ("dataset", "batch_date")) -> DataFrame:
+def landing_enriched(
+    lines: DataFrame,
+    keep: tuple[str, ...] = ("dataset", "batch_date"),
+    files: landing.FileChoice = None,
+) -> DataFrame:
     """Enriched landing records tagged with dataset and batch date from their path."""
-    rows = landing.with_batch(landing.typed_records(lines))
+    rows = landing.with_batch(landing.typed_records(lines, files=files))
     return enrich_events(rows, keep=keep)
 
 

@@ -42,6 +42,22 @@ def lines_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def save_lines_bucketed(lines: DataFrame, table: str, buckets: int) -> None:
+    """Store a lines table bucketed and sorted by ``file_path`` as a catalog table.
+
+    Every line of a file then sits in the same bucket, so matching data lines
+    with their file's header (and any per-file aggregation) reads co-located
+    buckets without an exchange, however many files the landing area holds.
+    """
+    (
+        lines.repartition(buckets, "file_path")
+        .write.mode("overwrite")
+        .bucketBy(buckets, "file_path")
+        .sortBy("file_path", "line_no")
+        .saveAsTable(table)
+    )
+
+
 def batch_of_path(file_path: Column | str = "file_path") -> dict[str, Column]:
     """Directory, dataset, batch date and part number named by a landing path."""
     p = F.col(file_path) if isinstance(file_path, str) else file_path
@@ -80,11 +96,33 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_header(lines: DataFrame) -> DataFrame:
-    # Headers are one small row per file.  Adaptive execution turns this into a
-    # broadcast join when the measured header side is small, and otherwise
-    # keeps a sort-merge join whose hot files it can split.
-    return data_lines(lines).join(headers(lines).select("file_path", "names"), "file_path")
+FileChoice = DataFrame | Column | None
+
+
+def _with_header(
+    lines: DataFrame, files: FileChoice = None, header_filter: Column | None = None
+) -> DataFrame:
+    """Data lines joined with their file's header names.
+
+    ``files`` restricts the files read: a predicate on ``file_path`` filters both
+    sides (and reaches the scan); a DataFrame of ``file_path`` values filters
+    the one-row-per-file header side only, and data lines of other files fall
+    out at the join; ``header_filter`` is a predicate on the header side's
+    ``header`` text with the same effect.  Adaptive execution broadcasts the header side when its
+    measured size is small and otherwise keeps a sort-merge join whose hot
+    files it can split; a lines table bucketed by ``file_path`` needs no
+    exchange at all (``save_lines_bucketed``).
+    """
+    data = data_lines(lines)
+    heads = headers(lines)
+    if header_filter is not None:
+        heads = heads.where(header_filter)
+    heads = heads.select("file_path", "names")
+    if isinstance(files, Column):
+        data, heads = data.where(files), heads.where(files)
+    elif files is not None:
+        heads = heads.join(files.select("file_path"), "file_path", "left_semi")
+    return data.join(heads, "file_path")
 
 
 def _columns_by_header(
@@ -105,6 +143,8 @@ def records(
     doubled_quotes: bool = False,
     columns: tuple[str, ...] = LANDING_COLUMNS,
     keep: tuple[str, ...] = ("file_path",),
+    files: FileChoice = None,
+    header_filter: Column | None = None,
 ) -> DataFrame:
     """Records of landing files with every value as text.
 
@@ -113,7 +153,8 @@ def records(
     fields past the header are dropped.  Enclosing quotes are removed, ``\\"``
     inside them is a quote, and with ``doubled_quotes`` so is ``""``.
     """
-    return _columns_by_header(_with_header(lines), doubled_quotes, columns, keep)
+    parsed = _with_header(lines, files, header_filter)
+    return _columns_by_header(parsed, doubled_quotes, columns, keep)
 
 
 def file_records(
@@ -165,9 +206,14 @@ def typed(records_df: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(lines: DataFrame, keep: tuple[str, ...] = ("file_path",)) -> DataFrame:
+def typed_records(
+    lines: DataFrame,
+    keep: tuple[str, ...] = ("file_path",),
+    files: FileChoice = None,
+    header_filter: Column | None = None,
+) -> DataFrame:
     """Typed records of landing files, with ``keep`` columns carried along."""
-    return typed(records(lines, keep=keep))
+    return typed(records(lines, keep=keep, files=files, header_filter=header_filter))
 
 
 def with_batch(df: DataFrame) -> DataFrame:

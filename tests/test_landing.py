@@ -154,3 +154,18 @@ def test_file_records_equal_line_records(spark, tmp_path):
     assert Counter(direct.collect()) == Counter(via_lines.collect())
     assert direct.count() == 3
     assert "Exchange" not in plan_text(direct)
+
+
+def test_bucketed_lines_parse_without_exchange(spark, tables):
+    lines = spark.read.parquet(os.path.join(tables, "event_lines.parquet"))
+    landing.save_lines_bucketed(lines, "landing_lines_bucketed", 4)
+    bucketed = spark.table("landing_lines_bucketed")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parsed = landing.records(bucketed)
+        plan = plan_text(parsed)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert Counter(parsed.collect()) == Counter(landing.records(lines).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE IF EXISTS landing_lines_bucketed")
