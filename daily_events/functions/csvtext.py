@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field of a line that has been prefixed with a comma: a run of characters
+# One field of a line that has been prefixed with a comma: runs of characters
 # other than commas and quotes, and quoted sections in which a backslash escapes
 # the next character.  A quoted section that is never closed runs to the end of
 # the line.  Doubled quotes need no rule of their own: "a""b" is two adjacent
 # quoted sections, which keeps the comma test the same as treating "" as a quote.
-FIELD_PATTERN = r',((?:[^,"]|"(?:[^"\\]|\\.)*+(?:"|\\?$))*)'
+# Possessive quantifiers consume whole runs at once and never backtrack.
+FIELD_PATTERN = r',((?:[^,"]++|"(?:[^"\\]++|\\.)*+(?:"|\\?$))*+)'
 
 # Integer text: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -68,6 +69,11 @@ def field_value(raw: Column, doubled_quotes: bool = False) -> Column:
     )
 
 
+def field_values(fields: Column, doubled_quotes: bool = False) -> Column:
+    """``field_value`` of every raw field of an array, in one compact expression."""
+    return F.transform(fields, lambda f: field_value(f, doubled_quotes))
+
+
 def is_integer_text(text: Column) -> Column:
     return text.rlike(INTEGER_PATTERN)
 

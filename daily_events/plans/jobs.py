@@ -196,13 +196,11 @@ def multi_date_scan(
 ) -> DataFrame:
     """Typed records of a dataset's batches for a date range, tagged with batch date.
 
-    Files are chosen by their directory name in any parent directory; the
-    dataset test is a prefix-free match on the path, the date test a range on
-    the date parsed from it.
+    Files are chosen by their directory name in any parent directory, with one
+    cheap test on the path that reaches both sides of the header join.
     """
     Batch(dataset, first.isoformat())
-    b = landing.batch_of_path("file_path")
-    in_range = (b["dataset"] == dataset) & b["batch_date"].between(F.lit(first), F.lit(last))
+    in_range = landing.in_batches(dataset, first.strftime("%Y_%m_%d"), last.strftime("%Y_%m_%d"))
     rows = landing.typed_records(event_lines(spark, tables_dir), files=in_range)
     return landing.with_batch(rows).select(*LANDING_COLUMNS, "batch_date")
 
@@ -211,10 +209,11 @@ def landing_enriched(
     lines: DataFrame,
     keep: tuple[str, ...] = ("dataset", "batch_date"),
     files: landing.FileChoice = None,
+    header_filter: Column | None = None,
 ) -> DataFrame:
     """Enriched landing records tagged with dataset and batch date from their path."""
-    rows = landing.with_batch(landing.typed_records(lines, files=files))
-    return enrich_events(rows, keep=keep)
+    rows = landing.typed_records(lines, files=files, header_filter=header_filter)
+    return enrich_events(landing.with_batch(rows), keep=keep)
 
 
 def history_and_landing_union(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -255,16 +255,28 @@ def validate_records(lines: DataFrame) -> DataFrame:
     not a timestamp.  Values keep their text columns, so clean records can be
     loaded and quarantined ones inspected.
     """
-    heads = landing.headers(lines).select("file_path", "names")
+    heads = landing.headers(lines).select(
+        "file_path",
+        F.size("names").alias("_width"),
+        landing.column_positions(F.col("names")).alias("_pos"),
+    )
     data = landing.data_lines(lines).join(heads, "file_path")
-    fields = csvtext.split_fields(F.col("text"))
-    with_fields = data.select("file_path", "line_no", "text", "names", fields.alias("_fields"))
-    values = {}
-    for c in LANDING_COLUMNS:
-        raw = F.get(F.col("_fields"), F.array_position(F.col("names"), F.lit(c)).cast("int") - 1)
-        values[c] = csvtext.field_value(raw, doubled_quotes=True)
+    split = data.select(
+        "file_path", "line_no", "text", "_width", "_pos",
+        csvtext.split_fields(F.col("text")).alias("_fields"),
+    )
+    with_fields = split.select(
+        "file_path",
+        "line_no",
+        "text",
+        "_width",
+        "_pos",
+        F.size("_fields").alias("_count"),
+        csvtext.field_values(F.col("_fields"), doubled_quotes=True).alias("_all"),
+    )
+    values = {c: F.get(F.col("_all"), F.col("_pos")[i]) for i, c in enumerate(LANDING_COLUMNS)}
     reason = (
-        F.when(F.size("_fields") != F.size("names"), "field_count")
+        F.when(F.col("_count") != F.col("_width"), "field_count")
         .when(values["event_type"].isNull(), "missing_event_type")
         .when(~F.coalesce(csvtext.is_integer_text(values["event_id"]), F.lit(False)), "bad_event_id")
         .when(values["amount"].isNotNull() & ~csvtext.is_amount_text(values["amount"]), "bad_amount")

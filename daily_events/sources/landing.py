@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from daily_events.functions import csvtext
 from daily_events.schema import LANDING_COLUMNS
 
-# <dir>/<dataset>_<yyyy_mm_dd>.csv/<part file>
-PATH_PATTERN = r"^(.*)/([^/]+)_([0-9]{4})_([0-9]{2})_([0-9]{2})\.csv/([^/]+)$"
+# <dir>/<dataset>_<yyyy_mm_dd>.csv/<part file>: the tail of a landing path
+# naming dataset and batch key, and the whole path split into its folder.
+BATCH_TAIL_PATTERN = r"([^/]+)_([0-9]{4}_[0-9]{2}_[0-9]{2})\.csv/([^/]+)$"
+DIR_PATTERN = r"^(.*)/[^/]+\.csv/[^/]+$"
 
 # part-<n>-<token>-c000.csv
 PART_PATTERN = r"^part-([0-9]+)-"
@@ -58,20 +60,42 @@ def save_lines_bucketed(lines: DataFrame, table: str, buckets: int) -> None:
     )
 
 
+def batch_key_of_path(file_path: Column | str = "file_path") -> Column:
+    """The ``yyyy_mm_dd`` batch key named by a landing path, or '' if none.
+
+    Keys compare as text in date order, so date ranges filter without parsing.
+    """
+    p = F.col(file_path) if isinstance(file_path, str) else file_path
+    return F.regexp_extract(p, BATCH_TAIL_PATTERN, 2)
+
+
+def dataset_of_path(file_path: Column | str = "file_path") -> Column:
+    """The dataset named by a landing path's folder, or '' if none."""
+    p = F.col(file_path) if isinstance(file_path, str) else file_path
+    return F.regexp_extract(p, BATCH_TAIL_PATTERN, 1)
+
+
+def in_batches(dataset: str, first_key: str, last_key: str, root: str | None = None) -> Column:
+    """Predicate on ``file_path``: a file of ``dataset`` with a key in the range.
+
+    With ``root``, the batch folder must sit directly in ``root``.  One regular
+    expression per test, cheap enough to run on every line before a shuffle.
+    """
+    key = batch_key_of_path()
+    cond = (dataset_of_path() == dataset) & (key >= first_key) & (key <= last_key)
+    if root is not None:
+        cond = cond & (F.regexp_extract(F.col("file_path"), DIR_PATTERN, 1) == root.rstrip("/"))
+    return cond
+
+
 def batch_of_path(file_path: Column | str = "file_path") -> dict[str, Column]:
     """Directory, dataset, batch date and part number named by a landing path."""
     p = F.col(file_path) if isinstance(file_path, str) else file_path
-    day = F.concat_ws(
-        "-",
-        F.regexp_extract(p, PATH_PATTERN, 3),
-        F.regexp_extract(p, PATH_PATTERN, 4),
-        F.regexp_extract(p, PATH_PATTERN, 5),
-    )
-    part = F.regexp_extract(F.regexp_extract(p, PATH_PATTERN, 6), PART_PATTERN, 1)
+    part = F.regexp_extract(F.regexp_extract(p, BATCH_TAIL_PATTERN, 3), PART_PATTERN, 1)
     return {
-        "dir": F.nullif(F.regexp_extract(p, PATH_PATTERN, 1), F.lit("")),
-        "dataset": F.nullif(F.regexp_extract(p, PATH_PATTERN, 2), F.lit("")),
-        "batch_date": F.try_to_date(F.nullif(day, F.lit("--")), "yyyy-MM-dd"),
+        "dir": F.nullif(F.regexp_extract(p, DIR_PATTERN, 1), F.lit("")),
+        "dataset": F.nullif(dataset_of_path(p), F.lit("")),
+        "batch_date": F.try_to_date(batch_key_of_path(p), "yyyy_MM_dd"),
         "part": F.nullif(part, F.lit("")),
     }
 
@@ -100,9 +124,14 @@ FileChoice = DataFrame | Column | None
 
 
 def _with_header(
-    lines: DataFrame, files: FileChoice = None, header_filter: Column | None = None
+    lines: DataFrame,
+    files: FileChoice = None,
+    header_filter: Column | None = None,
+    columns: tuple[str, ...] = LANDING_COLUMNS,
 ) -> DataFrame:
-    """Data lines joined with their file's header names.
+    """Data lines joined with where their file's header puts each of ``columns``.
+
+    Positions are computed once per file, on the small header side.
 
     ``files`` restricts the files read: a predicate on ``file_path`` filters both
     sides (and reaches the scan); a DataFrame of ``file_path`` values filters
@@ -117,7 +146,7 @@ def _with_header(
     heads = headers(lines)
     if header_filter is not None:
         heads = heads.where(header_filter)
-    heads = heads.select("file_path", "names")
+    heads = heads.select("file_path", column_positions(F.col("names"), columns).alias("_pos"))
     if isinstance(files, Column):
         data, heads = data.where(files), heads.where(files)
     elif files is not None:
@@ -125,17 +154,21 @@ def _with_header(
     return data.join(heads, "file_path")
 
 
+def column_positions(names: Column, columns: tuple[str, ...] = LANDING_COLUMNS) -> Column:
+    """0-based position of each of ``columns`` in a header's names; -1 if absent."""
+    return F.array(*[F.array_position(names, F.lit(c)).cast("int") - 1 for c in columns])
+
+
 def _columns_by_header(
     parsed: DataFrame, doubled_quotes: bool, columns: tuple[str, ...], keep: tuple[str, ...]
 ) -> DataFrame:
-    # ``parsed`` holds ``text`` (one record line) and ``names`` (its header).
-    fields = csvtext.split_fields(F.col("text"))
-    with_fields = parsed.select(*keep, fields.alias("_fields"), "names")
-    out = []
-    for c in columns:
-        raw = F.get(F.col("_fields"), F.array_position(F.col("names"), F.lit(c)).cast("int") - 1)
-        out.append(csvtext.field_value(raw, doubled_quotes).alias(c))
-    return with_fields.select(*out, *keep)
+    # ``parsed`` holds ``text`` (one record line) and ``_pos`` (where its file's
+    # header puts each column).  Every field is unquoted by one lambda; a column
+    # is then a plain array lookup, -1 or past the end giving NULL.
+    values = csvtext.field_values(csvtext.split_fields(F.col("text")), doubled_quotes)
+    with_values = parsed.select(*keep, values.alias("_values"), "_pos")
+    out = [F.get(F.col("_values"), F.col("_pos")[i]).alias(c) for i, c in enumerate(columns)]
+    return with_values.select(*out, *keep)
 
 
 def records(
@@ -153,7 +186,7 @@ def records(
     fields past the header are dropped.  Enclosing quotes are removed, ``\\"``
     inside them is a quote, and with ``doubled_quotes`` so is ``""``.
     """
-    parsed = _with_header(lines, files, header_filter)
+    parsed = _with_header(lines, files, header_filter, columns)
     return _columns_by_header(parsed, doubled_quotes, columns, keep)
 
 
@@ -175,17 +208,17 @@ def file_records(
     header = csvtext.strip_cr(F.element_at(file_lines, 1))
     per_file = raw.select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.split(F.lower(header), ",").alias("names"),
+        column_positions(F.split(F.lower(header), ","), columns).alias("_pos"),
         file_lines.alias("_lines"),
     )
     exploded = per_file.select(
         "file_path",
-        "names",
-        F.posexplode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias("_pos", "_line"),
+        "_pos",
+        F.posexplode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias("_at", "_line"),
     )
     text = csvtext.strip_cr(F.col("_line"))
     parsed = exploded.select(
-        "file_path", "names", (F.col("_pos") + 2).cast("bigint").alias("line_no"), text.alias("text")
+        "file_path", "_pos", (F.col("_at") + 2).cast("bigint").alias("line_no"), text.alias("text")
     ).where(F.col("text") != "")
     return _columns_by_header(parsed, doubled_quotes, columns, keep)
 
