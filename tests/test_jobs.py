@@ -186,3 +186,64 @@ def test_transform_plan_is_narrow_and_pruned(spark, tables):
     assert "Exchange" not in plan and "EvalPython" not in plan
     assert "IsNotNull(event_type)" in plan.split("PushedFilters:")[1].split("\n")[0]
     assert "props" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def _batch(tmp_path, body, name="events_2026_01_07.csv"):
+    (tmp_path / name).write_text(body)
+    return str(tmp_path / name)
+
+
+def test_bad_amount_fails_unless_lenient(spark, tmp_path):
+    path = _batch(tmp_path, "event_id,event_type,amount,event_time,user_id\n1,a,750.5,2026-01-07 10:00:00,1\n2,b,abc,2026-01-07 10:00:00,1\n")
+    from daily_events.sources.csvfiles import read_csv
+
+    raw = read_csv(spark, path)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        enrich_events(raw).collect()
+    got = sorted((r.event_id, r.amount_category) for r in enrich_events(raw, lenient=True).collect())
+    assert got == [(1, "MEDIUM"), (2, "LOW")]
+
+
+def test_bad_time_fails_unless_lenient(spark, tmp_path):
+    path = _batch(tmp_path, "event_id,user_id,event_type,amount,event_time\n1,1,a,1,01/07/2026 10:00\n")
+    from daily_events.sources.csvfiles import read_csv
+
+    raw = read_csv(spark, path)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        enrich_events(raw).collect()
+    assert enrich_events(raw, lenient=True).first().event_date is None
+
+
+def test_reordered_header_and_header_only(spark, tmp_path):
+    from daily_events.sources.csvfiles import read_csv
+
+    path = _batch(tmp_path, "AMOUNT,Event_Type,event_time,USER_ID,event_id\n600,x,2026-01-07 10:00:00,3,9\n")
+    row = enrich_events(read_csv(spark, path)).first()
+    assert (row.event_id, row.user_id, row.amount_category) == (9, 3, "MEDIUM")
+    only = _batch(tmp_path, "event_id,user_id,event_type,amount,event_time\n", "events_2026_01_08.csv")
+    assert enrich_events(read_csv(spark, only)).count() == 0
+
+
+def test_missing_column_is_named(spark, tmp_path):
+    from daily_events.sources.csvfiles import read_csv
+
+    path = _batch(tmp_path, "event_id,user_id,event_type,event_time\n1,1,a,2026-01-07 10:00:00\n")
+    with pytest.raises(ValueError, match="amount"):
+        enrich_events(read_csv(spark, path))
+
+
+def test_doubled_quote_escape_only_when_asked(spark, tmp_path):
+    from daily_events.sources.csvfiles import read_csv
+
+    path = _batch(tmp_path, 'event_id,event_type\n1,"a ""b"", c"\n')
+    assert read_csv(spark, path, escape='"').first().event_type == 'a "b", c'
+    assert read_csv(spark, path).first().event_type != 'a "b", c'
+
+
+def test_declared_schema_rejects_a_reordered_header(spark, tmp_path):
+    from daily_events.schema import LANDING_SCHEMA
+    from daily_events.sources.csvfiles import read_csv
+
+    path = _batch(tmp_path, "user_id,event_id,event_type,amount,event_time,channel,props\n1,2,a,1,2026-01-07 10:00:00,web,\n")
+    with pytest.raises(Exception):
+        read_csv(spark, path, LANDING_SCHEMA).collect()
