@@ -35,11 +35,10 @@ def lines_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Each file is one input row (``wholetext``), split at ``\\n`` in the executor
     that read it; line numbers start at 1.  A zero-byte file has no lines.
     """
-    raw = spark.read.text(paths, wholetext=True)
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return (
-        raw.where(F.length("value") > 0)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.posexplode(F.split(body, "\n")))
+        file_contents(spark, paths)
+        .select("file_path", F.posexplode(F.split(body, "\n")))
         .select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line"))
     )
 
@@ -190,24 +189,28 @@ def records(
     return _columns_by_header(parsed, doubled_quotes, columns, keep)
 
 
-def file_records(
-    spark: SparkSession,
-    paths: str | list[str],
+def file_contents(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Landing files as ``(file_path, value)``: one row per non-empty file."""
+    raw = spark.read.text(paths, wholetext=True).where(F.length("value") > 0)
+    return raw.select(F.col("_metadata.file_path").alias("file_path"), "value")
+
+
+def content_records(
+    contents: DataFrame,
     doubled_quotes: bool = False,
     columns: tuple[str, ...] = LANDING_COLUMNS,
     keep: tuple[str, ...] = ("file_path",),
 ) -> DataFrame:
-    """Records of landing CSV files read straight from storage, as ``records``.
+    """Records of files given whole as ``(file_path, value)``, as ``records``.
 
-    Each file is one input row, so its header travels with its lines inside
-    the task that read it: no join and no shuffle, whatever the number of files.
-    Part files are bounded in size, which bounds the work of one task.
+    A file's header travels with its lines inside the task that holds the file:
+    no join and no shuffle, whatever the number of files.  Part files are
+    bounded in size, which bounds the work of one task.
     """
-    raw = spark.read.text(paths, wholetext=True).where(F.length("value") > 0)
     file_lines = F.split(F.regexp_replace(F.col("value"), r"\n\z", ""), "\n")
     header = csvtext.strip_cr(F.element_at(file_lines, 1))
-    per_file = raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
+    per_file = contents.select(
+        "file_path",
         column_positions(F.split(F.lower(header), ","), columns).alias("_pos"),
         file_lines.alias("_lines"),
     )
@@ -223,6 +226,17 @@ def file_records(
     return _columns_by_header(parsed, doubled_quotes, columns, keep)
 
 
+def file_records(
+    spark: SparkSession,
+    paths: str | list[str],
+    doubled_quotes: bool = False,
+    columns: tuple[str, ...] = LANDING_COLUMNS,
+    keep: tuple[str, ...] = ("file_path",),
+) -> DataFrame:
+    """Records of landing CSV files read straight from storage, with no join."""
+    return content_records(file_contents(spark, paths), doubled_quotes, columns, keep)
+
+
 def typed(records_df: DataFrame) -> DataFrame:
     """Typed landing records: ids BIGINT, amount DOUBLE, event_time TIMESTAMP_NTZ.
 
