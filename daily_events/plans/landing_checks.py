@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daily_events.functions import csvtext
+from daily_events.functions.times import wall_micros
 from daily_events.schema import LANDING_COLUMNS, STANDARD_HEADER
 from daily_events.sources import landing
 from daily_events.sources.batches import resolve_names
@@ -199,9 +200,8 @@ def arrival_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     day = landing.batch_of_path("file_path")["batch_date"]
     day_end = F.date_add(day, 1).cast("timestamp_ntz")
-    hours = (F.unix_micros(F.col("first_arrived_at").cast("timestamp")) - F.unix_micros(
-        day_end.cast("timestamp")
-    )) / F.lit(3_600_000_000.0)
+    # Wall-clock microseconds, so no session time zone or clock change enters.
+    hours = (wall_micros(F.col("first_arrived_at")) - wall_micros(day_end)) / F.lit(3_600_000_000.0)
     return per_file.select(
         "file_path",
         "dataset",

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daily_events.functions.tiers import amount_tier, channel_key, day_of, real_amount, tier
+from daily_events.functions.times import hour_start
 from daily_events.operators.enrich import drop_untyped, project, with_enrichment
 from daily_events.operators.stats import approx_percentile_accuracy, exact_percentiles
 from daily_events.schema import EVENT_COLUMNS, HISTORY_COLUMNS
@@ -338,9 +339,9 @@ GROUP BY 1
 
 
 def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and distinct users per clock hour of event time."""
+    """Rows and distinct users per clock hour of event time, with no zone shift."""
     rows = event_rows(spark, tables_dir).where(F.col("event_time").isNotNull())
-    return rows.groupBy(F.date_trunc("hour", "event_time").alias("hour_start")).agg(
+    return rows.groupBy(hour_start(F.col("event_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users")
     )
 
