@@ -53,7 +53,7 @@ def amount_tier(amount: Column | str = "amount") -> Column:
 
 def channel_key(channel: Column | str = "channel") -> Column:
     """Channel without surrounding white space, lower-cased; NULL or empty is 'unknown'."""
-    c = F.lower(F.regexp_replace(_col(channel), r"^\s+|\s+$", ""))
+    c = F.lower(F.regexp_replace(_col(channel), r"(?U)^\s+|\s+$", ""))
     return F.when(c.isNull() | (c == ""), F.lit("unknown")).otherwise(c)
 
 

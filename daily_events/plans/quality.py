@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daily_events.functions.keys import version_digest
+from daily_events.functions.tiers import amount_tier
+from daily_events.operators.enrich import drop_untyped
 from daily_events.sources.landing import batch_of_path
 from daily_events.sources.tables import dataset_profiles, event_lines, event_rows
 
@@ -278,3 +280,20 @@ SELECT * FROM cal
 WHERE (dataset, batch_date) NOT IN (SELECT (dataset, batch_date) FROM event_rows)
   AND (dataset, batch_date) NOT IN (SELECT (dataset, batch_date) FROM landed)
 """
+
+
+def normalized_type_tier_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per normalised event type and amount tier.
+
+    Spellings that differ only in letter case, Unicode width or surrounding
+    white space count as one type, so a dashboard shows one row per real type.
+    Rows are counted per (raw type, tier) first, so the normalisation UDF runs
+    once per distinct pair, never per row.
+    """
+    rows = drop_untyped(event_rows(spark, tables_dir).select("event_type", "amount"))
+    rows = rows.withColumn("amount_category", amount_tier("amount"))
+    per_raw = rows.groupBy("event_type", "amount_category").agg(F.count(F.lit(1)).alias("_n"))
+    normalized = per_raw.withColumn("normalized_type", type_normalizer()("event_type"))
+    return normalized.groupBy("normalized_type", "amount_category").agg(
+        F.sum("_n").alias("events"), F.count(F.lit(1)).alias("spellings")
+    )
