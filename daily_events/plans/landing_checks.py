@@ -91,34 +91,37 @@ def _inferred_type(value: Column) -> list[Column]:
 def csv_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The type each header column of each file would get from all of its values.
 
-    Each record is exploded into (file, ordinal, value) and tested against every
-    candidate type in the executor; partial aggregation then folds the tests per
-    (file, ordinal) before the shuffle.
+    Header and record lines are exploded together into (file, position, text):
+    one aggregation per (file, position) then takes the header's name and folds
+    the type tests of the records' values, combined map-side before the
+    shuffle.  Positions past the header carry no name and are dropped, so no
+    join with a header table is needed.
     """
     lines = event_lines(spark, tables_dir)
-    header_text = csvtext.strip_cr(F.col("line"))
-    heads = lines.where(F.col("line_no") == 1).select(
-        "file_path", F.split(header_text, ",").alias("_names")
-    )
-    columns = heads.select("file_path", F.posexplode("_names").alias("_pos", "column_name"))
-    data = landing.data_lines(lines).select(
-        "file_path", csvtext.split_fields(F.col("text")).alias("_fields")
-    )
-    cells = data.join(heads.select("file_path", F.size("_names").alias("_width")), "file_path")
-    exploded = cells.select(
+    text = csvtext.strip_cr(F.col("line"))
+    is_header = F.col("line_no") == 1
+    useful = lines.where(is_header | ((F.col("line_no") > 1) & (text != "")))
+    cells = useful.select(
         "file_path",
-        F.posexplode(F.slice(F.col("_fields"), 1, F.col("_width"))).alias("_pos", "_raw"),
+        is_header.alias("_header"),
+        F.when(is_header, F.split(text, ",")).otherwise(csvtext.split_fields(text)).alias("_cells"),
+    ).select("file_path", "_header", F.posexplode("_cells").alias("_pos", "_raw"))
+    cells = cells.select(
+        "file_path",
+        "_pos",
+        "_header",
+        F.when(F.col("_header"), F.col("_raw")).otherwise(csvtext.field_value(F.col("_raw"))).alias("_v"),
     )
-    valued = exploded.select(
-        "file_path", "_pos", csvtext.field_value(F.col("_raw")).alias("_v")
-    ).where(F.col("_v").isNotNull())
-    tests = valued.select("file_path", "_pos", *_inferred_type(F.col("_v")))
+    value = F.when(~F.col("_header"), F.col("_v"))
+    tests = cells.select("file_path", "_pos", "_header", "_v", *_inferred_type(value))
+    names = ("_int", "_bigint", "_double", "_boolean", "_date", "_timestamp")
     folded = tests.groupBy("file_path", "_pos").agg(
-        *[F.bool_and(c).alias(c) for c in ("_int", "_bigint", "_double", "_boolean", "_date", "_timestamp")]
+        F.max(F.when(F.col("_header"), F.col("_v"))).alias("column_name"),
+        F.count(value).alias("_values"),
+        *[F.bool_and(F.when(value.isNotNull(), F.col(c))).alias(c) for c in names],
     )
-    joined = columns.join(folded, ["file_path", "_pos"], "left")
     t = (
-        F.when(F.col("_int").isNull(), "string")
+        F.when(F.col("_values") == 0, "string")
         .when(F.col("_int"), "int")
         .when(F.col("_bigint"), "bigint")
         .when(F.col("_double"), "double")
@@ -127,7 +130,7 @@ def csv_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("_timestamp"), "timestamp")
         .otherwise("string")
     )
-    return joined.select(
+    return folded.where(F.col("column_name").isNotNull()).select(
         "file_path",
         (F.col("_pos") + 1).cast("int").alias("ordinal"),
         "column_name",
