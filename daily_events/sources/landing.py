@@ -163,9 +163,18 @@ def _columns_by_header(
 ) -> DataFrame:
     # ``parsed`` holds ``text`` (one record line) and ``_pos`` (where its file's
     # header puts each column).  Every field is unquoted by one lambda; a column
-    # is then a plain array lookup, -1 or past the end giving NULL.
-    values = csvtext.field_values(csvtext.split_fields(F.col("text")), doubled_quotes)
-    with_values = parsed.select(*keep, values.alias("_values"), "_pos")
+    # is then a plain array lookup, -1 or past the end giving NULL.  A record of
+    # one unquoted field, such as an interrupted-export marker, is not data laid
+    # out by the header: its text goes to event_id and every other column is NULL.
+    fields = csvtext.split_fields(F.col("text"))
+    split = parsed.select(*keep, fields.alias("_fields"), "_pos")
+    lone = (F.size("_fields") == 1) & ~F.col("_fields")[0].startswith('"')
+    lone_pos = F.array(*[F.lit(0 if c == "event_id" else -1) for c in columns])
+    with_values = split.select(
+        *keep,
+        csvtext.field_values(F.col("_fields"), doubled_quotes).alias("_values"),
+        F.when(lone, lone_pos).otherwise(F.col("_pos")).alias("_pos"),
+    )
     out = [F.get(F.col("_values"), F.col("_pos")[i]).alias(c) for i, c in enumerate(columns)]
     return with_values.select(*out, *keep)
 

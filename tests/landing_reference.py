@@ -70,6 +70,8 @@ def records(lines: list[tuple[str, int, str]], doubled_quotes: bool = False) ->
             continue
         fields = split_line(text)
         names = headers[f]
+        if len(fields) == 1 and not fields[0].startswith('"'):
+            names = ["event_id"]  # a lone unquoted field is a marker, not header-laid data
         row = []
         for c in COLUMNS:
             pos = names.index(c) if c in names else -1

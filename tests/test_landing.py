@@ -58,6 +58,7 @@ ODD_FILES = {
     "d/events_2026_01_08.csv/part-00000-b-c000.csv": [
         "USER_ID,Event_ID,event_time,Event_Type,amount,channel",
         "20,7,2026-01-08 01:02:03.5,view,-3,WEB",
+        "### export interrupted at row 2 ###",
     ],
     "d/events_2026_01_09.csv/part-00000-c-c000.csv": [
         "event_id,user_id,event_type,amount,event_time,channel,props,session_id",
@@ -91,7 +92,9 @@ def test_odd_lines_text(odd_lines):
     moved = got[(jan8, "7")]
     assert (moved.user_id, moved.event_type, moved.event_time) == ("20", "view", "2026-01-08 01:02:03.5")
     assert moved.props is None  # column missing from that header
-    assert len(got) == 8  # blank line and header-only file add nothing
+    late_marker = got[(jan8, "### export interrupted at row 2 ###")]
+    assert late_marker.user_id is None  # a marker goes to event_id whatever the header
+    assert len(got) == 9  # blank line and header-only file add nothing
 
 
 def test_odd_lines_typed(odd_lines):
