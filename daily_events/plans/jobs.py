@@ -22,7 +22,14 @@ from daily_events.operators.enrich import enrich_events
 from daily_events.operators.views import preview, publish, read_view, show_preview
 from daily_events.schema import ENRICHED_COLUMNS, HISTORY_COLUMNS, LANDING_COLUMNS, STANDARD_HEADER
 from daily_events.sources import landing
-from daily_events.sources.batches import Batch, batch_lines, configured_dir, require_files
+from daily_events.sources.batches import (
+    Batch,
+    Config,
+    batch_lines,
+    configured_dir,
+    default_profile,
+    require_files,
+)
 from daily_events.sources.tables import dataset_profiles, event_lines, event_rows
 
 JOBS = ("extract", "transform", "extract_transform")
@@ -34,17 +41,19 @@ JOBS = ("extract", "transform", "extract_transform")
 def extract(
     spark: SparkSession,
     lines: DataFrame,
-    profiles: DataFrame,
+    config: Config,
     batch: Batch,
-    profile: str = "local",
+    profile: str | None = None,
     show: bool = True,
 ) -> DataFrame:
     """Read a batch's landing files, publish them as the raw view and return them.
 
-    Fails with ``KeyError`` for an unknown dataset or profile and with
+    ``config`` names each dataset's folder per profile (profiles table, mapping
+    or YAML path); an unset ``profile`` comes from ``default_profile``.  Fails
+    with ``KeyError`` for an unknown dataset or profile and with
     ``FileNotFoundError`` when the batch has no file.
     """
-    root = configured_dir(profiles, batch.dataset, profile)
+    root = configured_dir(config, batch.dataset, default_profile(profile))
     files = batch_lines(lines, root, batch)
     require_files(files, batch.directory(root))
     rows = landing.typed_records(files, keep=())
@@ -71,24 +80,24 @@ def transform(spark: SparkSession, batch: Batch, lenient: bool = False, show: bo
 def extract_transform(
     spark: SparkSession,
     lines: DataFrame,
-    profiles: DataFrame,
+    config: Config,
     batch: Batch,
-    profile: str = "local",
+    profile: str | None = None,
     show: bool = True,
 ) -> DataFrame:
     """Extract then transform one batch in this session; extract errors stop both."""
-    extract(spark, lines, profiles, batch, profile, show)
+    extract(spark, lines, config, batch, profile, show)
     return transform(spark, batch, show=show)
 
 
 def run_daily_job(
     spark: SparkSession,
     lines: DataFrame,
-    profiles: DataFrame,
+    config: Config,
     dataset: str,
     process_date: str,
     job: str = "extract_transform",
-    profile: str = "local",
+    profile: str | None = None,
     show: bool = True,
 ) -> DataFrame:
     """Validate the arguments, then run ``extract``, ``transform`` or both by name.
@@ -100,10 +109,10 @@ def run_daily_job(
         raise ValueError(f"unknown job {job!r}; expected one of {', '.join(JOBS)}")
     batch = Batch(dataset, process_date)
     if job == "extract":
-        return extract(spark, lines, profiles, batch, profile, show)
+        return extract(spark, lines, config, batch, profile, show)
     if job == "transform":
         return transform(spark, batch, show=show)
-    return extract_transform(spark, lines, profiles, batch, profile, show)
+    return extract_transform(spark, lines, config, batch, profile, show)
 
 
 # --- Landing scans -------------------------------------------------------------
