@@ -354,3 +354,17 @@ def preview_rows(
     """Up to ``n`` rows of a loaded batch, unaltered; which rows is not defined."""
     batch = Batch(dataset, process_date)
     return preview(history_batch(spark, tables_dir, batch), n)
+
+
+# SQL stating the view and transform queries over the default loaded batch.
+BATCH_ROWS_SQL = """
+SELECT * FROM event_rows WHERE dataset = 'events' AND batch_date = DATE '2026-03-10'
+"""
+
+BATCH_ENRICHED_SQL = """
+SELECT event_id, user_id, event_type, amount, event_time, CAST(event_time AS DATE) AS event_date,
+       CASE WHEN amount IS NULL THEN 'LOW' WHEN isnan(amount) OR amount >= 1000 THEN 'HIGH'
+            WHEN amount >= 500 THEN 'MEDIUM' ELSE 'LOW' END AS amount_category
+FROM event_rows
+WHERE dataset = 'events' AND batch_date = DATE '2026-03-10' AND event_type IS NOT NULL
+"""

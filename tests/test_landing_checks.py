@@ -242,3 +242,29 @@ def test_landing_redelivery_keeps_latest_part(spark, case):
     got = loads.landing_redelivery_replace(spark, tables_dir)
     assert got.count() == want
     assert {r.file_path for r in got.select("file_path").distinct().collect()} <= kept
+
+
+def test_quarantine_counts_by_file(spark, case):
+    tables_dir, rows = case
+    want = Counter()
+    for f, ls in _by_file(rows).items():
+        first = [line for n, line in ls if n == 1]
+        if not first:
+            continue
+        names = ref.strip_cr(first[0]).lower().split(",")
+        for n, line in ls:
+            text = ref.strip_cr(line)
+            if n > 1 and text != "":
+                want[(f, _reason(ref.split_line(text), names))] += 1
+    got = {(r.file_path, r.reason): r.records for r in landing_checks.quarantine_counts_by_file(spark, tables_dir).collect()}
+    assert got == dict(want)
+
+
+@pytest.mark.parametrize("scan", ["dated", "configured"])
+def test_batch_scans_match_python(spark, case, scan):
+    tables_dir, rows = case
+    prefix = "data/raw/events_2026_03_21.csv/"
+    want = Counter(r[:7] for r in ref.records([x for x in rows if x[0].startswith(prefix)]))
+    fn = jobs.dated_batch_scan if scan == "dated" else jobs.configured_dataset_scan
+    got = Counter(tuple(r) for r in fn(spark, tables_dir).collect())
+    assert got == want and want

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from daily_events.plans import jobs, landing_checks, quality, reports
+from daily_events.plans import jobs, landing_checks, loads, quality, reports
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -37,6 +37,11 @@ CASES = [
     (landing_checks.arrival_latency, landing_checks.ARRIVAL_LATENCY_SQL),
     (landing_checks.batch_name_resolution, landing_checks.BATCH_NAME_RESOLUTION_SQL),
     (jobs.declared_schema_rejected_files, jobs.DECLARED_SCHEMA_REJECTED_FILES_SQL),
+    (jobs.view_scan, jobs.BATCH_ROWS_SQL),
+    (jobs.publish_raw_view, jobs.BATCH_ROWS_SQL),
+    (jobs.transform_query, jobs.BATCH_ENRICHED_SQL),
+    (jobs.publish_transformed_view, jobs.BATCH_ENRICHED_SQL),
+    (loads.enriched_events_write, loads.ENRICHED_EVENTS_WRITE_SQL),
 ]
 
 
