@@ -311,7 +311,7 @@ def quarantine_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame
 def batch_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every landing record, write clean and quarantine tables, report.
 
-    Returns the verdict per record read back from the written tables.
+    Returns the outcome per record read back from the written tables.
     """
     from daily_events.plans.loads import quarantine_landing
     from daily_events.session import fresh_dir

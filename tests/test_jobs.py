@@ -15,7 +15,7 @@ from daily_events.operators.views import publish, read_view
 from daily_events.plans import jobs
 from daily_events.sources.batches import Batch
 from daily_events.sources.csvfiles import read_batch
-from tests import landing_reference as ref
+from tests import plain_reading as ref
 from tests.plans import plan_text
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from daily_events.schema import LINES_SCHEMA
 from daily_events.sources import landing
-from tests import landing_reference as ref
+from tests import plain_reading as ref
 from tests.plans import plan_text
 
 

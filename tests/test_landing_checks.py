@@ -12,7 +12,7 @@ import pytest
 
 from daily_events.plans import jobs, landing_checks, loads
 from daily_events.schema import LANDING_COLUMNS, STANDARD_HEADER
-from tests import landing_reference as ref
+from tests import plain_reading as ref
 
 
 @pytest.fixture(scope="module", params=["tables", "odd_tables"])

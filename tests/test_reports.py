@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from daily_events.plans import jobs, landing_checks, loads, quality, reports
-from tests.oracle import assert_same_rows, duck
+from tests.sql_compare import assert_same_rows, duck
 
 CASES = [
     (reports.categorize_amount, reports.CATEGORIZE_AMOUNT_SQL),
