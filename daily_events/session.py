@@ -13,6 +13,29 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def scale_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
+    """Session settings the jobs are planned for on a large cluster.
+
+    Adaptive execution coalesces the many initial shuffle partitions to about
+    256 MB each, splits skewed join partitions, and turns joins with a measured
+    small side into broadcasts; streaming state lives in RocksDB.  Apply them
+    when building the session; the library never changes them itself, apart
+    from choosing RocksDB for the streaming state it creates.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
 def work_root(spark: SparkSession) -> str:
     """The session's shared folder for job state.
 
