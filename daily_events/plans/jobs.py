@@ -55,8 +55,8 @@ def extract(
     """
     root = configured_dir(config, batch.dataset, default_profile(profile))
     files = batch_lines(lines, root, batch)
-    require_files(files, batch.directory(root))
-    rows = landing.typed_records(files, keep=())
+    count = require_files(files, batch.directory(root))
+    rows = landing.typed_records(files, keep=(), file_count=count)
     publish(rows, batch.raw_view)
     if show:
         show_preview(rows)
@@ -138,8 +138,8 @@ def dated_batch_scan(
     """Text records of one batch's files directly under ``root``; no file is an error."""
     batch = Batch(dataset, process_date)
     files = batch_lines(event_lines(spark, tables_dir), root, batch)
-    require_files(files, batch.directory(root))
-    return landing.records(files, keep=())
+    count = require_files(files, batch.directory(root))
+    return landing.records(files, keep=(), file_count=count)
 
 
 def configured_dataset_scan(
@@ -153,8 +153,8 @@ def configured_dataset_scan(
     batch = Batch(dataset, process_date)
     root = configured_dir(dataset_profiles(spark, tables_dir), dataset, profile)
     files = batch_lines(event_lines(spark, tables_dir), root, batch)
-    require_files(files, batch.directory(root))
-    return landing.records(files, keep=())
+    count = require_files(files, batch.directory(root))
+    return landing.records(files, keep=(), file_count=count)
 
 
 def declared_header() -> Column:

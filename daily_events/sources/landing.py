@@ -121,12 +121,17 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 FileChoice = DataFrame | Column | None
 
+# Up to this many files, the header side (about 200 bytes per file) is sent to
+# every task as a broadcast; beyond it the join is left to adaptive execution.
+BROADCAST_HEADER_FILES = 200_000
+
 
 def _with_header(
     lines: DataFrame,
     files: FileChoice = None,
     header_filter: Column | None = None,
     columns: tuple[str, ...] = LANDING_COLUMNS,
+    file_count: int | None = None,
 ) -> DataFrame:
     """Data lines joined with where their file's header puts each of ``columns``.
 
@@ -136,7 +141,9 @@ def _with_header(
     sides (and reaches the scan); a DataFrame of ``file_path`` values filters
     the one-row-per-file header side only, and data lines of other files fall
     out at the join; ``header_filter`` is a predicate on the header side's
-    ``header`` text with the same effect.  Adaptive execution broadcasts the header side when its
+    ``header`` text with the same effect.  When the caller has counted the
+    files (``file_count``) and there are at most ``BROADCAST_HEADER_FILES``,
+    the header side is broadcast outright.  Otherwise adaptive execution broadcasts the header side when its
     measured size is small and otherwise keeps a sort-merge join whose hot
     files it can split; a lines table bucketed by ``file_path`` needs no
     exchange at all (``save_lines_bucketed``).
@@ -150,6 +157,8 @@ def _with_header(
         data, heads = data.where(files), heads.where(files)
     elif files is not None:
         heads = heads.join(files.select("file_path"), "file_path", "left_semi")
+    if file_count is not None and file_count <= BROADCAST_HEADER_FILES:
+        heads = F.broadcast(heads)
     return data.join(heads, "file_path")
 
 
@@ -186,6 +195,7 @@ def records(
     keep: tuple[str, ...] = ("file_path",),
     files: FileChoice = None,
     header_filter: Column | None = None,
+    file_count: int | None = None,
 ) -> DataFrame:
     """Records of landing files with every value as text.
 
@@ -194,7 +204,7 @@ def records(
     fields past the header are dropped.  Enclosing quotes are removed, ``\\"``
     inside them is a quote, and with ``doubled_quotes`` so is ``""``.
     """
-    parsed = _with_header(lines, files, header_filter, columns)
+    parsed = _with_header(lines, files, header_filter, columns, file_count)
     return _columns_by_header(parsed, doubled_quotes, columns, keep)
 
 
@@ -267,9 +277,12 @@ def typed_records(
     keep: tuple[str, ...] = ("file_path",),
     files: FileChoice = None,
     header_filter: Column | None = None,
+    file_count: int | None = None,
 ) -> DataFrame:
     """Typed records of landing files, with ``keep`` columns carried along."""
-    return typed(records(lines, keep=keep, files=files, header_filter=header_filter))
+    return typed(
+        records(lines, keep=keep, files=files, header_filter=header_filter, file_count=file_count)
+    )
 
 
 def with_batch(df: DataFrame) -> DataFrame:
