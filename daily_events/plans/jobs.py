@@ -84,10 +84,11 @@ def extract_transform(
     batch: Batch,
     profile: str | None = None,
     show: bool = True,
+    lenient: bool = False,
 ) -> DataFrame:
     """Extract then transform one batch in this session; extract errors stop both."""
     extract(spark, lines, config, batch, profile, show)
-    return transform(spark, batch, show=show)
+    return transform(spark, batch, lenient=lenient, show=show)
 
 
 def run_daily_job(
@@ -99,11 +100,13 @@ def run_daily_job(
     job: str = "extract_transform",
     profile: str | None = None,
     show: bool = True,
+    lenient: bool = False,
 ) -> DataFrame:
     """Validate the arguments, then run ``extract``, ``transform`` or both by name.
 
     An unknown job, a malformed dataset or an impossible date is a
-    ``ValueError`` raised before anything is read.
+    ``ValueError`` raised before anything is read.  ``lenient`` lets the
+    transform turn text that is no valid amount or time into NULL.
     """
     if job not in JOBS:
         raise ValueError(f"unknown job {job!r}; expected one of {', '.join(JOBS)}")
@@ -111,8 +114,8 @@ def run_daily_job(
     if job == "extract":
         return extract(spark, lines, config, batch, profile, show)
     if job == "transform":
-        return transform(spark, batch, show=show)
-    return extract_transform(spark, lines, config, batch, profile, show)
+        return transform(spark, batch, lenient=lenient, show=show)
+    return extract_transform(spark, lines, config, batch, profile, show, lenient)
 
 
 # --- Landing scans -------------------------------------------------------------
