@@ -43,9 +43,13 @@ def work_root(spark: SparkSession) -> str:
     is an error: a machine-local folder would be lost with its executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        # Register the configured folder so DataFrame.checkpoint() can use it.
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="daily-events-"))
