@@ -75,6 +75,7 @@ def field_values(fields: Column, doubled_quotes: bool = False) -> Column:
 
 
 def is_integer_text(text: Column) -> Column:
+    """True for an optional sign followed by digits only."""
     return text.rlike(INTEGER_PATTERN)
 
 
@@ -99,6 +100,7 @@ def to_amount(text: Column) -> Column:
 
 
 def is_timestamp_text(text: Column) -> Column:
+    """True for ``yyyy-mm-dd hh:mm:ss`` text, space or T, optional fraction and offset."""
     return text.rlike(TIMESTAMP_PATTERN)
 
 

@@ -69,6 +69,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists on its file system (local, HDFS or object store)."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -82,6 +83,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists and is a folder."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
