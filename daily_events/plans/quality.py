@@ -13,7 +13,7 @@ from daily_events.functions.keys import version_digest
 from daily_events.functions.tiers import amount_tier
 from daily_events.operators.enrich import drop_untyped
 from daily_events.sources.landing import batch_of_path
-from daily_events.sources.tables import dataset_profiles, event_lines, event_rows
+from daily_events.sources.tables import batch_arrivals, dataset_profiles, event_lines, event_rows
 
 DELIVERY = ["dataset", "batch_date", "loaded_at"]
 BATCH = ["dataset", "batch_date"]
@@ -297,3 +297,87 @@ def normalized_type_tier_matrix(spark: SparkSession, tables_dir: str) -> DataFra
     return normalized.groupBy("normalized_type", "amount_category").agg(
         F.sum("_n").alias("events"), F.count(F.lit(1)).alias("spellings")
     )
+
+
+def batch_status_by_date(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = dt.date(2026, 1, 1),
+    last: dt.date = dt.date(2026, 3, 31),
+) -> DataFrame:
+    """Where each configured dataset's batch of each date stands.
+
+    Per (dataset, date) of the span: loaded history rows and deliveries,
+    landing files and their records, and notified files; ``status`` is
+    ``loaded`` if history holds the batch, else ``landed`` if landing files
+    hold records for it, else ``notified`` if a file was announced, else
+    ``missing``.  Every source is first aggregated to one row per batch, so
+    the joins run over tables the size of the calendar.
+    """
+    datasets = dataset_profiles(spark, tables_dir).select("dataset").distinct()
+    calendar = datasets.select(
+        "dataset",
+        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("batch_date"),
+    )
+    history = event_rows(spark, tables_dir).groupBy(*BATCH).agg(
+        F.count(F.lit(1)).alias("history_rows"), F.count_distinct("loaded_at").alias("deliveries")
+    )
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    per_file = event_lines(spark, tables_dir).groupBy("file_path").agg(
+        F.count(F.when((F.col("line_no") > 1) & (text != ""), 1)).alias("_records")
+    )
+    b = batch_of_path("file_path")
+    landed = per_file.groupBy(b["dataset"].alias("dataset"), b["batch_date"].alias("batch_date")).agg(
+        F.count(F.lit(1)).alias("landing_files"), F.sum("_records").alias("landing_records")
+    )
+    notified = (
+        batch_arrivals(spark, tables_dir)
+        .select("file_path")
+        .distinct()
+        .groupBy(b["dataset"].alias("dataset"), b["batch_date"].alias("batch_date"))
+        .agg(F.count(F.lit(1)).alias("notified_files"))
+    )
+    joined = calendar.join(history, BATCH, "left").join(landed, BATCH, "left").join(notified, BATCH, "left")
+    counts = ["history_rows", "deliveries", "landing_files", "landing_records", "notified_files"]
+    out = joined.select(*BATCH, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    status = (
+        F.when(F.col("history_rows") > 0, "loaded")
+        .when(F.col("landing_records") > 0, "landed")
+        .when(F.col("notified_files") > 0, "notified")
+        .otherwise("missing")
+    )
+    return out.withColumn("status", status)
+
+
+BATCH_STATUS_BY_DATE_SQL = """
+WITH cal AS (
+  SELECT dataset, CAST(d AS DATE) AS batch_date
+  FROM (SELECT DISTINCT dataset FROM dataset_profiles),
+       generate_series(DATE '2026-01-01', DATE '2026-03-31', INTERVAL 1 DAY) g(d)),
+h AS (
+  SELECT dataset, batch_date, COUNT(*) AS history_rows, COUNT(DISTINCT loaded_at) AS deliveries
+  FROM event_rows GROUP BY 1, 2),
+f AS (
+  SELECT file_path,
+         COUNT(*) FILTER (WHERE line_no > 1 AND regexp_replace(line, '\\r$', '') <> '') AS records
+  FROM event_lines GROUP BY 1),
+l AS (
+  SELECT regexp_extract(file_path, '([^/]+)_[0-9]{4}_[0-9]{2}_[0-9]{2}\\.csv/[^/]+$', 1) AS dataset,
+         CAST(strptime(regexp_extract(file_path, '_([0-9]{4}_[0-9]{2}_[0-9]{2})\\.csv/[^/]+$', 1), '%Y_%m_%d') AS DATE) AS batch_date,
+         COUNT(*) AS landing_files, SUM(records) AS landing_records
+  FROM f GROUP BY 1, 2),
+n AS (
+  SELECT regexp_extract(file_path, '([^/]+)_[0-9]{4}_[0-9]{2}_[0-9]{2}\\.csv/[^/]+$', 1) AS dataset,
+         CAST(strptime(regexp_extract(file_path, '_([0-9]{4}_[0-9]{2}_[0-9]{2})\\.csv/[^/]+$', 1), '%Y_%m_%d') AS DATE) AS batch_date,
+         COUNT(DISTINCT file_path) AS notified_files
+  FROM batch_arrivals GROUP BY 1, 2)
+SELECT cal.dataset, cal.batch_date,
+       COALESCE(history_rows, 0) AS history_rows, COALESCE(deliveries, 0) AS deliveries,
+       COALESCE(landing_files, 0) AS landing_files, COALESCE(landing_records, 0) AS landing_records,
+       COALESCE(notified_files, 0) AS notified_files,
+       CASE WHEN COALESCE(history_rows, 0) > 0 THEN 'loaded'
+            WHEN COALESCE(landing_records, 0) > 0 THEN 'landed'
+            WHEN COALESCE(notified_files, 0) > 0 THEN 'notified' ELSE 'missing' END AS status
+FROM cal LEFT JOIN h USING (dataset, batch_date) LEFT JOIN l USING (dataset, batch_date)
+LEFT JOIN n USING (dataset, batch_date)
+"""

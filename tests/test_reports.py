@@ -33,6 +33,7 @@ CASES = [
     (quality.duplicate_event_ids, quality.DUPLICATE_EVENT_IDS_SQL),
     (quality.redelivery_diff, quality.REDELIVERY_DIFF_SQL),
     (quality.missing_batch_dates, quality.MISSING_BATCH_DATES_SQL),
+    (quality.batch_status_by_date, quality.BATCH_STATUS_BY_DATE_SQL),
     (landing_checks.manifest_reconciliation, landing_checks.MANIFEST_RECONCILIATION_SQL),
     (landing_checks.arrival_latency, landing_checks.ARRIVAL_LATENCY_SQL),
     (landing_checks.batch_name_resolution, landing_checks.BATCH_NAME_RESOLUTION_SQL),
