@@ -208,10 +208,20 @@ def records(
     return _columns_by_header(parsed, doubled_quotes, columns, keep)
 
 
+def source_path() -> Column:
+    """The path of the file a row was read from, as configured folders name it.
+
+    Spark reports local files as ``file:`` URIs; that scheme is dropped so a
+    folder configured as ``/data/raw`` matches.  Other schemes (``s3a://``,
+    ``hdfs://``) stay, and folders on them are configured with the scheme.
+    """
+    return F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+
+
 def file_contents(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Landing files as ``(file_path, value)``: one row per non-empty file."""
     raw = spark.read.text(paths, wholetext=True).where(F.length("value") > 0)
-    return raw.select(F.col("_metadata.file_path").alias("file_path"), "value")
+    return raw.select(source_path().alias("file_path"), "value")
 
 
 def content_records(
