@@ -172,3 +172,15 @@ def test_bucketed_lines_parse_without_exchange(spark, tables):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.sql("DROP TABLE IF EXISTS landing_lines_bucketed")
+
+
+def test_file_paths_match_configured_folders(spark, tmp_path):
+    folder = tmp_path / "raw" / "events_2026_01_07.csv"
+    folder.mkdir(parents=True)
+    (folder / "part-00000-a-c000.csv").write_text("event_id\n1\n")
+    paths = {r.file_path for r in landing.lines_from_files(spark, str(folder)).collect()}
+    assert paths == {str(folder / "part-00000-a-c000.csv")}  # no file: scheme
+    from daily_events.sources.batches import Batch, batch_lines
+
+    lines = landing.lines_from_files(spark, str(folder))
+    assert batch_lines(lines, str(tmp_path / "raw"), Batch("events", "2026-01-07")).count() == 2
