@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -247,3 +248,12 @@ def test_declared_schema_rejects_a_reordered_header(spark, tmp_path):
     path = _batch(tmp_path, "user_id,event_id,event_type,amount,event_time,channel,props\n1,2,a,1,2026-01-07 10:00:00,web,\n")
     with pytest.raises(Exception):
         read_csv(spark, path, LANDING_SCHEMA).collect()
+
+
+def test_extract_plan_broadcasts_headers_and_pushes_the_batch_prefix(spark, tables):
+    out = jobs.extract_query(spark, tables)
+    plan = plan_text(out)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    pushed = re.findall(r"PushedFilters: (.*)", plan)
+    assert len(pushed) == 2
+    assert all("StringStartsWith(file_path,data/raw/events_2026_03_21.csv/)" in p for p in pushed)
