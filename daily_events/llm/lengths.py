@@ -13,7 +13,6 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from daily_events.llm.work import map_rows, read_table
 
@@ -48,7 +47,7 @@ def length_histogram(docs: DataFrame, ranks_file: str) -> DataFrame:
     limit) and share_within, the quantile that the length stands for.  Null texts count
     as empty.
     """
-    schema = StructType([StructField("source", StringType()), StructField("context_limit", LongType())])
+    schema = "source string, context_limit long"
     lengths = map_rows(docs.selectExpr("cast(source AS string) source", "text"), _token_counter(ranks_file), schema)
     counted = lengths.groupBy("source", "context_limit").agg(F.count("*").alias("documents"))
     both = F.explode(F.array(F.lit(False), F.lit(True)))

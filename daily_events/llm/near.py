@@ -19,7 +19,6 @@ from hashlib import blake2b
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from daily_events.llm.components import component_roots
 from daily_events.llm.shingles import band_keys, shingle_set, signature
@@ -28,21 +27,14 @@ from daily_events.llm.work import map_rows, read_table, settled
 BAND_ROWS = 5
 #: Chance that a pair exactly at the threshold shares no band.
 MISS_RATE = 1e-5
-#: Low bits of each coordinate kept to estimate likeness.
-CODE_BITS = 4
-#: Standard deviations by which an estimate may fall short of the threshold.
-SLACK = 5.0
-
-SKETCH = StructType(
-    [
-        StructField("doc_id", LongType()),
-        StructField("n_shingles", LongType()),
-        StructField("set_key", BinaryType()),
-        StructField("bands", ArrayType(LongType())),
-        StructField("codes", ArrayType(LongType())),
-    ]
-)
-SETS = StructType([StructField("class_id", LongType()), StructField("shingles", ArrayType(LongType()))])
+#: Bits of the parity map that bounds how far two sets differ.
+PARITY_BITS = 1024
+#: Bits of the filter that finds the texts to read again, and the most ids it serves well.
+FILTER_BITS = 1 << 27
+MOST_FILTERED = FILTER_BITS // 12
+
+SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>, parity array<long>"
+SETS = "class_id long, shingles array<long>"
 
 
 def band_count(percent: int) -> int:
@@ -50,11 +42,13 @@ def band_count(percent: int) -> int:
     return math.ceil(math.log(MISS_RATE) / math.log(1 - (percent / 100) ** BAND_ROWS))
 
 
-def _code_planes(least: np.ndarray) -> list[int]:
-    """The low bits of the coordinates, one row of 64-bit words for each bit."""
-    bits = (least[None, :] >> np.arange(CODE_BITS, dtype=np.uint32)[:, None]) & 1
-    padded = np.pad(bits.astype(np.uint8), ((0, 0), (0, -len(least) % 64)))
-    return np.packbits(padded, axis=1).view(np.int64).ravel().tolist()
+def _parity(shingles: np.ndarray) -> list[int]:
+    """For each of ``PARITY_BITS`` places, whether an odd number of shingles falls there.
+
+    Two maps differ in no more places than their sets differ in shingles.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
 def _sketcher(bands: int) -> Callable[[], Callable[..., tuple]]:
@@ -64,31 +58,51 @@ def _sketcher(bands: int) -> Callable[[], Callable[..., tuple]]:
             return doc_id, 0, None, None, None
         least = signature(shingles, bands * BAND_ROWS)
         key = blake2b(shingles.tobytes(), digest_size=16).digest()
-        return doc_id, len(shingles), key, band_keys(least, BAND_ROWS).tolist(), _code_planes(least)
+        return doc_id, len(shingles), key, band_keys(least, BAND_ROWS).tolist(), _parity(shingles)
 
     return lambda: per_row
 
 
-def _whole_set() -> Callable[..., tuple]:
-    return lambda doc_id, text: (doc_id, shingle_set(text).view(np.int64).tolist())
+def _possible(percent: int) -> Column:
+    """False only where ``x`` and ``y`` differ in too many shingles to reach the threshold."""
+    differing = sum((F.bit_count(F.col("x.parity")[k].bitwiseXOR(F.col("y.parity")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+    sizes = F.col("x.n_shingles") + F.col("y.n_shingles")
+    unequal = F.abs(F.col("x.n_shingles") - F.col("y.n_shingles"))
+    return (F.greatest(differing, unequal) * (100 + percent)) <= sizes * (100 - percent)
+
+
+def _places(column: str) -> Column:
+    return F.array(*(F.pmod(F.xxhash64(column, F.lit(k)), F.lit(FILTER_BITS)) for k in range(3)))
+
+
+def _whole_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The shingle sets of the texts whose doc_id is in ``members``, and of a few others.
+
+    A Bloom filter of fixed size picks the texts where they are read, so they needn't
+    be shuffled to meet their ids.  More ids than it serves are joined instead.
+    """
+    if members.count() > MOST_FILTERED:
+        wanted = texts.join(members, "doc_id", "left_semi")
+        return map_rows(wanted, lambda: lambda i, text: (i, shingle_set(text).view(np.int64).tolist()), SETS)
+    place = F.explode(_places("doc_id"))
+    held = (
+        members.select(place.alias("place"))
+        .groupBy(F.floor(F.col("place") / 64).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits"))
+        .toArrow()
+    )
+    words = np.zeros(FILTER_BITS // 64, np.int64)
+    words[held["word"].to_numpy()] = held["bits"].to_numpy()
+
+    def start() -> Callable[..., tuple]:
+        def per_row(doc_id: int | None, places: list[int], text: str | None) -> tuple:
+            if doc_id is None or not all(int(words[p >> 6]) >> (p & 63) & 1 for p in places):
+                return None, None
+            return doc_id, shingle_set(text).view(np.int64).tolist()
 
+        return per_row
 
-def _alike(percent: int, bands: int) -> Column:
-    """Whether two classes ``x`` and ``y`` may reach the threshold, by their sizes and codes."""
-    coordinates = bands * BAND_ROWS
-    words = -(-coordinates // 64)
-    differing = F.lit(0)
-    for w in range(words):
-        apart = F.lit(0).cast("long")
-        for plane in range(CODE_BITS):
-            k = plane * words + w
-            apart = apart.bitwiseOR(F.col("x.codes")[k].bitwiseXOR(F.col("y.codes")[k]))
-        differing = differing + F.bit_count(apart)
-    # Coordinates of unlike shingles still have equal codes once in 2 ** CODE_BITS.
-    match = percent / 100 + (1 - percent / 100) / 2**CODE_BITS
-    most = coordinates * (1 - match) + SLACK * math.sqrt(coordinates * match * (1 - match))
-    sizes = F.least("x.n_shingles", "y.n_shingles") * 100 >= percent * F.greatest("x.n_shingles", "y.n_shingles")
-    return sizes & (differing <= math.floor(most))
+    return map_rows(texts.select("doc_id", _places("doc_id"), "text"), start, SETS).filter("class_id IS NOT NULL")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -121,7 +135,7 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
             F.count("*").alias("rows"),
             F.first("n_shingles").alias("n_shingles"),
             F.first("bands").alias("bands"),
-            F.first("codes").alias("codes"),
+            F.first("parity").alias("parity"),
         ),
         "classes",
     )
@@ -133,20 +147,20 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     central = met.groupBy("class_id").agg(F.sum("size").alias("weight"))
     crowd = settled(
         spark,
-        met.join(central, "class_id").join(classes.select("class_id", "n_shingles", "codes"), "class_id"),
+        met.join(central, "class_id").join(classes.select("class_id", "n_shingles", "parity"), "class_id"),
         "crowd",
     )
-    pivots = crowd.groupBy("bucket").agg(F.max(F.struct("weight", "class_id", "n_shingles", "codes")).alias("y"))
+    pivots = crowd.groupBy("bucket").agg(F.max(F.struct("weight", "class_id", "n_shingles", "parity")).alias("y"))
     pivots = settled(spark, pivots.select("bucket", "y.*"), "pivots")
     to_pivot = (
         crowd.alias("x")
-        .join(pivots.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & _alike(percent, bands))
+        .join(pivots.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & _possible(percent))
         .filter("x.class_id != y.class_id")
         .select(F.greatest("x.class_id", "y.class_id").alias("a"), F.least("x.class_id", "y.class_id").alias("b"))
         .distinct()
     )
     members = central.select(F.col("class_id").alias("doc_id"))
-    sets = settled(spark, map_rows(texts.join(members, "doc_id", "left_semi"), _whole_set, SETS), "sets")
+    sets = settled(spark, _whole_sets(texts, members), "sets")
     roots = component_roots(_confirmed(to_pivot, sets, percent))
 
     # Classes that their bucket's pivot hasn't joined, against all other groups there.
@@ -159,7 +173,7 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     placed = settled(
         spark,
         grouped.join(centre, "bucket").select(
-            "bucket", "class_id", "n_shingles", "codes", "root", (F.col("root") != F.col("centre")).alias("apart")
+            "bucket", "class_id", "n_shingles", "parity", "root", (F.col("root") != F.col("centre")).alias("apart")
         ),
         "placed",
     )
@@ -171,7 +185,7 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
             (F.col("x.bucket") == F.col("y.bucket"))
             & (F.col("x.root") != F.col("y.root"))
             & (~F.col("y.apart") | (F.col("x.class_id") > F.col("y.class_id")))
-            & _alike(percent, bands),
+            & _possible(percent),
         )
         .select("x.class_id", "x.root", F.col("y.class_id").alias("other_id"), F.col("y.root").alias("other_root"))
         .distinct()

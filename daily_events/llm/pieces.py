@@ -19,7 +19,6 @@ from hashlib import sha256
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from daily_events.llm.work import map_rows, read_table
 
@@ -131,14 +130,7 @@ class MergeVocabulary:
         return raw.removeprefix(b" ").decode("utf-8", "replace")
 
 
-ENCODED = StructType(
-    [
-        StructField("doc_id", LongType()),
-        StructField("n_tokens", LongType()),
-        StructField("ids_sha256", StringType()),
-        StructField("decoded_sha256", StringType()),
-    ]
-)
+ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
 def _digests(model_file: str) -> Callable[[], Callable[..., tuple]]:
@@ -167,6 +159,27 @@ def encoded_digests(docs: DataFrame, model_file: str) -> DataFrame:
     return map_rows(docs.selectExpr("cast(doc_id AS long) doc_id", "text"), _digests(model_file), ENCODED)
 
 
+def encoded_documents(docs: DataFrame, model_file: str) -> DataFrame:
+    """The ids of every text of ``docs`` (doc_id, source, text), ready for training.
+
+    Returns doc_id, source, n_tokens and ids.  Rows that repeat a document are encoded
+    each time.  Null texts count as empty and have no tokens.
+    """
+
+    def start() -> Callable[..., tuple]:
+        vocabulary = MergeVocabulary(model_file)
+
+        def per_row(doc_id: int | None, source: str | None, text: str | None) -> tuple:
+            ids = vocabulary.encode(text or "")
+            return doc_id, source, len(ids), ids
+
+        return per_row
+
+    schema = "doc_id long, source string, n_tokens long, ids array<int>"
+    columns = docs.selectExpr("cast(doc_id AS long) doc_id", "cast(source AS string) source", "text")
+    return map_rows(columns, start, schema)
+
+
 def document_pieces(spark: SparkSession, tables: str, vocabularies: str | None = None) -> DataFrame:
     """Encode all documents; ``vocabularies`` is the tokenizer folder, by default TOKENIZER_DIR."""
     folder = vocabularies or os.environ["TOKENIZER_DIR"]

@@ -44,13 +44,17 @@ def remainder(column: str, divisor: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")), F.lit(divisor))
 
 
-def map_rows(df: DataFrame, function: Callable[[], Callable[..., tuple]], schema: StructType) -> DataFrame:
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def map_rows(df: DataFrame, function: Callable[[], Callable[..., tuple]], schema: str) -> DataFrame:
     """Apply a Python function to every row of ``df`` in Arrow batches.
 
     ``function`` is called once in each task and returns the row function, which
     takes the columns in order and returns the values of one output row.
     """
-    arrow = to_arrow_schema(schema)
+    arrow = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per_row = function()
