@@ -122,15 +122,15 @@ def _shallow_tree(slope: np.ndarray, weight: np.ndarray, depth: int = 2) -> np.n
 
 
 def _pair_tree(slope: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
-    """A cut of the first measure and one of the second on either side: its gain and leaf values."""
-    _, cut = _best_cut(slope.sum(1), weight.sum(1))
-    out, gain = np.zeros_like(slope), -slope.sum() ** 2 / (weight.sum() + PRIOR)
-    for side in (slice(0, cut), slice(cut, None)):
-        s, w = slope[side].sum(0), weight[side].sum(0)
-        leaves = _shallow_tree(s, w, 1)
-        out[side] = leaves
-        gain += float((leaves * s).sum())
-    return gain, out
+    """The best cut of the first measure with one of the second on either side: gain and leaf values."""
+    best: tuple[float, np.ndarray] = (-np.inf, np.zeros_like(slope))
+    for cut in range(1, len(slope)):
+        sides = [(slope[side].sum(0), weight[side].sum(0)) for side in (slice(0, cut), slice(cut, None))]
+        leaves = [_shallow_tree(s, w, 1) for s, w in sides]
+        gain = float(sum((v * s).sum() for v, (s, _) in zip(leaves, sides, strict=True)))
+        if gain > best[0]:
+            best = gain, np.repeat(np.stack(leaves), (cut, len(slope) - cut), axis=0)
+    return best
 
 
 def fitted(rows: np.ndarray, labels: np.ndarray) -> TableModel:

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from daily_events.session import fresh_dir
+from daily_events.session import settled
+
+__all__ = ["BLANKS", "WORD", "arrow_schema", "map_rows", "normalised", "read_table", "remainder", "settled"]
 
 #: The blanks between words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -18,18 +20,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROWS_AT_ONCE = 256
 
 
-def settled(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a new work table in the shared folder, and read back.
-
-    Later steps neither repeat the work behind it nor depend on executors that
-    may be lost meanwhile.  Work tables stay in ``spark.checkpoint.dir`` for the
-    results that read them; the folder's retention clears them.
-    """
-    path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def normalised(text: Column) -> Column:
     """The text with every run of blanks as one space; null counts as empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), BLANKS, " ")
