@@ -24,5 +24,7 @@ def version_digest(df: DataFrame, columns: Sequence[str]) -> Column:
         col = F.col(c)
         if isinstance(types[c], (T.DoubleType, T.FloatType)):
             col = col + F.lit(0.0)
+        elif isinstance(types[c], (T.TimestampType, T.TimestampNTZType)):
+            col = col.cast("string")  # JSON would cut times to milliseconds
         fields.append(col.alias(c))
     return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))

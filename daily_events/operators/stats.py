@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daily_events.session import settled
+
 
 def exact_percentiles(
     df: DataFrame,
@@ -42,7 +44,9 @@ def exact_percentiles(
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_m"))
     )
+    # Written once: both branches below must see the same partition numbers.
     ranged = counted.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id())
+    ranged = settled(df.sparkSession, ranged, "ranks")
     in_part = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

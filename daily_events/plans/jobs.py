@@ -56,7 +56,7 @@ def extract(
     root = configured_dir(config, batch.dataset, default_profile(profile))
     files = batch_lines(lines, root, batch)
     count = require_files(files, batch.directory(root))
-    rows = landing.typed_records(files, keep=(), file_count=count)
+    rows = landing.typed_records(files, keep=())
     publish(rows, batch.raw_view)
     if show:
         show_preview(rows)
@@ -123,7 +123,7 @@ def run_daily_job(
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landing record with its values as text, matched to columns by header."""
-    return landing.records(event_lines(spark, tables_dir))
+    return landing.records(event_lines(spark, tables_dir), markers_in_event_id=True)
 
 
 def csv_scan_tolerant_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def dated_batch_scan(
     batch = Batch(dataset, process_date)
     files = batch_lines(event_lines(spark, tables_dir), root, batch)
     count = require_files(files, batch.directory(root))
-    return landing.records(files, keep=(), file_count=count)
+    return landing.records(files, keep=())
 
 
 def configured_dataset_scan(
@@ -157,7 +157,7 @@ def configured_dataset_scan(
     root = configured_dir(dataset_profiles(spark, tables_dir), dataset, profile)
     files = batch_lines(event_lines(spark, tables_dir), root, batch)
     count = require_files(files, batch.directory(root))
-    return landing.records(files, keep=(), file_count=count)
+    return landing.records(files, keep=())
 
 
 def declared_header() -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scale_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
@@ -61,6 +61,19 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def settled(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a new work table in the shared folder, and read back.
+
+    Later steps neither repeat the work behind it nor depend on executors that
+    may be lost meanwhile, and Spark plans joins with its real size.  Work
+    tables stay under ``work_root`` for the results that read them; the
+    folder's retention clears them.
+    """
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark._jsparkSession.sessionState().newHadoopConf()

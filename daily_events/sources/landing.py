@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from daily_events.functions import csvtext
 from daily_events.schema import LANDING_COLUMNS
+from daily_events.session import settled
 
 # <dir>/<dataset>_<yyyy_mm_dd>.csv/<part file>: the tail of a landing path
 # naming dataset and batch key, and the whole path split into its folder.
@@ -121,17 +122,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 FileChoice = DataFrame | Column | None
 
-# Up to this many files, the header side (about 200 bytes per file) is sent to
-# every task as a broadcast; beyond it the join is left to adaptive execution.
-BROADCAST_HEADER_FILES = 200_000
-
-
 def _with_header(
     lines: DataFrame,
     files: FileChoice = None,
     header_filter: Column | None = None,
     columns: tuple[str, ...] = LANDING_COLUMNS,
-    file_count: int | None = None,
 ) -> DataFrame:
     """Data lines joined with where their file's header puts each of ``columns``.
 
@@ -141,12 +136,10 @@ def _with_header(
     sides (and reaches the scan); a DataFrame of ``file_path`` values filters
     the one-row-per-file header side only, and data lines of other files fall
     out at the join; ``header_filter`` is a predicate on the header side's
-    ``header`` text with the same effect.  When the caller has counted the
-    files (``file_count``) and there are at most ``BROADCAST_HEADER_FILES``,
-    the header side is broadcast outright.  Otherwise adaptive execution broadcasts the header side when its
-    measured size is small and otherwise keeps a sort-merge join whose hot
-    files it can split; a lines table bucketed by ``file_path`` needs no
-    exchange at all (``save_lines_bucketed``).
+    ``header`` text with the same effect.  The header side is written as a small
+    work table first, so Spark knows its size before it plans the join and
+    sends it to the lines instead of shuffling them, up to its own broadcast
+    limit.
     """
     data = data_lines(lines)
     heads = headers(lines)
@@ -157,9 +150,7 @@ def _with_header(
         data, heads = data.where(files), heads.where(files)
     elif files is not None:
         heads = heads.join(files.select("file_path"), "file_path", "left_semi")
-    if file_count is not None and file_count <= BROADCAST_HEADER_FILES:
-        heads = F.broadcast(heads)
-    return data.join(heads, "file_path")
+    return data.join(settled(lines.sparkSession, heads, "headers"), "file_path")
 
 
 def column_positions(names: Column, columns: tuple[str, ...] = LANDING_COLUMNS) -> Column:
@@ -168,13 +159,18 @@ def column_positions(names: Column, columns: tuple[str, ...] = LANDING_COLUMNS)
 
 
 def _columns_by_header(
-    parsed: DataFrame, doubled_quotes: bool, columns: tuple[str, ...], keep: tuple[str, ...]
+    parsed: DataFrame,
+    doubled_quotes: bool,
+    columns: tuple[str, ...],
+    keep: tuple[str, ...],
+    markers_in_event_id: bool = False,
 ) -> DataFrame:
     # ``parsed`` holds ``text`` (one record line) and ``_pos`` (where its file's
     # header puts each column).  Every field is unquoted by one lambda; a column
-    # is then a plain array lookup, -1 or past the end giving NULL.  A record of
-    # one unquoted field, such as an interrupted-export marker, is not data laid
-    # out by the header: its text goes to event_id and every other column is NULL.
+    # is then a plain array lookup, -1 or past the end giving NULL.  With
+    # ``markers_in_event_id``, a record of one unquoted field, such as an
+    # interrupted-export marker, isn't laid out by the header: its text goes to
+    # event_id and every other column is NULL.
     fields = csvtext.split_fields(F.col("text"))
     split = parsed.select(*keep, fields.alias("_fields"), "_pos")
     lone = (F.size("_fields") == 1) & ~F.col("_fields")[0].startswith('"')
@@ -182,7 +178,7 @@ def _columns_by_header(
     with_values = split.select(
         *keep,
         csvtext.field_values(F.col("_fields"), doubled_quotes).alias("_values"),
-        F.when(lone, lone_pos).otherwise(F.col("_pos")).alias("_pos"),
+        (F.when(lone, lone_pos).otherwise(F.col("_pos")) if markers_in_event_id else F.col("_pos")).alias("_pos"),
     )
     out = [F.get(F.col("_values"), F.col("_pos")[i]).alias(c) for i, c in enumerate(columns)]
     return with_values.select(*out, *keep)
@@ -195,7 +191,7 @@ def records(
     keep: tuple[str, ...] = ("file_path",),
     files: FileChoice = None,
     header_filter: Column | None = None,
-    file_count: int | None = None,
+    markers_in_event_id: bool = False,
 ) -> DataFrame:
     """Records of landing files with every value as text.
 
@@ -204,8 +200,8 @@ def records(
     fields past the header are dropped.  Enclosing quotes are removed, ``\\"``
     inside them is a quote, and with ``doubled_quotes`` so is ``""``.
     """
-    parsed = _with_header(lines, files, header_filter, columns, file_count)
-    return _columns_by_header(parsed, doubled_quotes, columns, keep)
+    parsed = _with_header(lines, files, header_filter, columns)
+    return _columns_by_header(parsed, doubled_quotes, columns, keep, markers_in_event_id)
 
 
 def source_path() -> Column:
@@ -287,11 +283,10 @@ def typed_records(
     keep: tuple[str, ...] = ("file_path",),
     files: FileChoice = None,
     header_filter: Column | None = None,
-    file_count: int | None = None,
 ) -> DataFrame:
     """Typed records of landing files, with ``keep`` columns carried along."""
     return typed(
-        records(lines, keep=keep, files=files, header_filter=header_filter, file_count=file_count)
+        records(lines, keep=keep, files=files, header_filter=header_filter)
     )
 
 

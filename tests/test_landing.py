@@ -76,7 +76,7 @@ def test_odd_lines_text(odd_lines):
     def key(r):
         return r.file_path.split("/")[1], r.event_id
 
-    got = {key(r): r for r in landing.records(odd_lines).collect()}
+    got = {key(r): r for r in landing.records(odd_lines, markers_in_event_id=True).collect()}
     jan7, jan8 = "events_2026_01_07.csv", "events_2026_01_08.csv"
     first = got[(jan7, "1")]
     assert first.event_type == "add,cart"
@@ -167,7 +167,8 @@ def test_bucketed_lines_parse_without_exchange(spark, tables):
     try:
         parsed = landing.records(bucketed)
         plan = plan_text(parsed)
-        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        # Only the small header table is moved, not the lines.
+        assert "SortMergeJoin" in plan and plan.count("- Exchange (") == 1
         assert Counter(parsed.collect()) == Counter(landing.records(lines).collect())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
