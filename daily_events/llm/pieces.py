@@ -6,8 +6,8 @@ first among equals; joining a pair puts its new neighbours on the agenda.  Chara
 without a piece are written as their UTF-8 bytes.
 
 No piece spans the start of a word, so a text is encoded stretch by stretch: the
-spaces before a word and the word itself.  Each task remembers the ids of stretches
-it has met, up to ``REMEMBERED`` of them.
+spaces before a word and the word itself.  Each Python worker remembers the ids of
+stretches it has met, over all its tasks, up to ``REMEMBERED`` of them.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Callable
+from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daily_events.llm.work import map_rows, read_table
 
 SPACE = "▁"
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -130,12 +131,18 @@ class MergeVocabulary:
         return raw.removeprefix(b" ").decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def shared_vocabulary(model_file: str) -> MergeVocabulary:
+    """The vocabulary that all tasks of a Python worker use, with what it remembers."""
+    return MergeVocabulary(model_file)
+
+
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
 def _digests(model_file: str) -> Callable[[], Callable[..., tuple]]:
     def start() -> Callable[..., tuple]:
-        vocabulary = MergeVocabulary(model_file)
+        vocabulary = shared_vocabulary(model_file)
         decimal = [str(i) for i in range(len(vocabulary.surfaces))]
 
         def per_row(doc_id: int | None, text: str | None) -> tuple:
@@ -167,7 +174,7 @@ def encoded_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def start() -> Callable[..., tuple]:
-        vocabulary = MergeVocabulary(model_file)
+        vocabulary = shared_vocabulary(model_file)
 
         def per_row(doc_id: int | None, source: str | None, text: str | None) -> tuple:
             ids = vocabulary.encode(text or "")
