@@ -3,8 +3,9 @@
 Every block of text earns points for its length and its commas.  It passes them to the
 elements around it, fewer with distance, and an element's score falls with the share of
 its text that lies in links.  The best container is the article; siblings that score
-well, or read like paragraphs, belong to it.  Parts whose tag or class says that they
-aren't article text earn nothing and are left out.
+well, or read like paragraphs, belong to it.  Parts whose tag says that they aren't
+article text earn nothing and are left out.  So are parts whose class says so, unless the
+article is in them: ``layout has-sidebar`` names the frame of a page, not its sidebar.
 """
 
 from __future__ import annotations
@@ -36,18 +37,31 @@ ASIDE = frozenset(
     "notices overlay pager pagination popup promo promoted promotion recommended related replies share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that name parts whose text can well be longer than the article's.
+LENGTHY = frozenset(
+    "comment comments consent cookie cookies disclaimer discussion disqus gdpr notice notices promo promoted promotion "
+    "recommended related replies sponsor sponsored".split()
+)
+#: How much more text than the rest of the page such a part must hold to be taken for a frame.
+LENGTHY_SHARE = 20
+#: A name with one of these words says what an element has around or in it, not what it is.
+STATES = frozenset("has no with without".split())
 #: Start tags that end an open paragraph, and items that end an open item of their kind.
 ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ARTICLE = frozenset({"article", "main"})
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "left_out", "score", "length", "linked")
+    __slots__ = ("tag", "parent", "parts", "left_out", "score", "length", "linked", "marks", "in_link", "in_article", "plain", "told")
 
     def __init__(self, tag: str, parent: Element | None, left_out: bool):
         self.tag, self.parent, self.left_out = tag, parent, left_out
         self.parts: list[Element | str] = []
         self.score, self.length, self.linked = 0.0, 0, 0
+        self.marks: set[str] = set()
+        self.in_link = tag == "a" or (parent is not None and parent.in_link)
+        self.in_article = parent is not None and parent.in_article
+        self.plain, self.told = 0, 0  # text outside links, and what of it stands in article elements
 
     def above(self) -> Iterator[Element]:
         element = self.parent
@@ -64,6 +78,7 @@ class PageTree(HTMLParser):
         self.root = self.open = Element("html", None, False)
         self.feed(html)
         self.close()
+        _leave_out_marked(self.root)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -73,12 +88,17 @@ class PageTree(HTMLParser):
         if tag in VOID:
             self.open.parts.append(" ")
             return
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        around = tag == "header" or "header" in named
-        out = self.open.left_out or tag in UNSEEN or (tag not in ARTICLE and bool(named & ASIDE))
-        if around and not out:
-            out = not any(e.tag in ARTICLE for e in (self.open, *self.open.above()))
-        element = Element(tag, self.open, out)
+        names = [set(re.split(r"[^a-z]+", n)) for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()]
+        named = {w for words in names if not words & STATES for w in words}
+        out = self.open.left_out or tag in UNSEEN
+        heads_page = not out and (tag == "header" or "header" in named)
+        if heads_page:
+            heads_page = not any(e.tag in ARTICLE for e in (self.open, *self.open.above()))
+        element = Element(tag, self.open, out or (heads_page and tag == "header"))
+        if tag not in ARTICLE:
+            element.marks = named & ASIDE | ({"header"} if heads_page else set())
+        elif tag == "main" or not named & LENGTHY:
+            element.in_article = True
         self.open.parts.append(element)
         self.open = element
 
@@ -103,13 +123,51 @@ class PageTree(HTMLParser):
         if not size:
             return
         element: Element | None = self.open
+        plain = 0 if element.in_link else size
+        told = plain if element.in_article else 0
         while element:
             link = link or element.tag == "a"
             element.length += size
             element.linked += size * link
+            element.plain += plain
+            element.told += told
             element = element.parent
 
 
+def _marked(element: Element) -> list[Element]:
+    """The outermost marked elements within ``element``."""
+    stack, out = [element], []
+    while stack:
+        for part in stack.pop().parts:
+            if isinstance(part, Element) and not part.left_out:
+                (out if part.marks else stack).append(part)
+    return out
+
+
+def _leave_out_marked(root: Element) -> None:
+    """Leave out the marked elements, but not those that frame the article.
+
+    A frame holds more text than all that isn't marked.  On pages with article elements
+    only the text in those counts.
+    """
+    size = (lambda e: e.told) if root.told else (lambda e: e.plain)
+    around = _marked(root)
+    rest = size(root) - sum(map(size, around))
+    while frames := [e for e in around if size(e) > rest * (LENGTHY_SHARE if e.marks & LENGTHY else 1)]:
+        frame = max(frames, key=lambda e: (not e.marks & LENGTHY, size(e)))
+        within = _marked(frame)
+        frame.marks = set()
+        rest += size(frame) - sum(map(size, within))
+        around = [e for e in around if e is not frame] + within
+    for element in around:
+        element.left_out = True
+        linked = element.linked
+        for above in element.above():
+            linked = element.length if above.tag == "a" else linked
+            above.length -= element.length
+            above.linked -= linked
+
+
 def _texts(element: Element, inside: list[str], out: list[str]) -> None:
     """Append the blocks under ``element`` to ``out``; ``inside`` gathers the block being read."""
     stack: list[tuple[Element, Iterator]] = [(element, iter(element.parts))]
