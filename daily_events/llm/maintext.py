@@ -2,16 +2,16 @@
 
 Every block of text earns points for its length and its commas.  It passes them to the
 elements around it, fewer with distance, and an element's score falls with the share of
-its text that lies in links.  The best container is the article; siblings that score
-well, or read like paragraphs, belong to it.  Parts whose tag says that they aren't
-article text earn nothing and are left out.  So are parts whose class says so, unless the
+its text that lies in links.  The best container is the core of the article; headings,
+paragraphs and other text around it belong to it, lists of links don't.  Parts whose tag
+says that they aren't article text earn nothing and are left out.  So are parts whose class says so, unless the
 article is in them: ``layout has-sidebar`` names the frame of a page, not its sidebar.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Set
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,9 @@ STATES = frozenset("has no with without".split())
 #: Start tags that end an open paragraph, and items that end an open item of their kind.
 ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ARTICLE = frozenset({"article", "main"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Share of linked text from which a part beside the article is a list of links.
+MOST_LINKED = 0.5
 
 
 class Element:
@@ -239,22 +242,34 @@ def main_text(html: str | None) -> str:
     best = next((e for e in best.above() if e.tag in ARTICLE and not e.left_out), best)
     if best.tag in ARTICLE or best.parent is None:
         return "\n\n".join(_without_forms(best))
-    least = best.score * (1 - _density(best)) / 5
-    out: list[str] = []
-    for part in best.parent.parts:
-        if part is best:
-            out += _without_forms(best)
-        elif isinstance(part, Element) and not part.left_out and part.tag != "form":
-            reads_well = part.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and _density(part) < 0.25
-            if reads_well or part.score * (1 - _density(part)) >= max(least, 1):
-                out += _plain(part)
-    return "\n\n".join(out)
+    container, inner = best, best
+    for above in best.above():
+        if any(_belongs(part) for part in above.parts if part is not inner):
+            container = above
+        inner = above
+    path = {best, *best.above()}
+    for element in path - {best}:
+        flows = any(isinstance(part, str) and part.strip() for part in element.parts)
+        for part in element.parts:
+            if isinstance(part, Element) and part not in path and part.tag not in HEADINGS:
+                part.left_out |= _density(part) >= MOST_LINKED and not (flows and part.tag in INLINE)
+    return "\n\n".join(_without_forms(container, path))
+
+
+def _belongs(part: Element | str) -> bool:
+    """Whether a part beside the article's core shows that the article goes on there."""
+    if isinstance(part, str):
+        return bool(part.strip())
+    if part.left_out or part.tag == "form" or not part.length:
+        return False
+    return part.tag in HEADINGS or _density(part) < MOST_LINKED
 
 
-def _without_forms(container: Element) -> list[str]:
+def _without_forms(container: Element, path: Set[Element] = frozenset()) -> list[str]:
+    """The blocks of ``container`` without its forms, but for those on the ``path`` to the article."""
     for element in _elements(container):
         for part in element.parts:
-            if isinstance(part, Element) and part.tag == "form":
+            if isinstance(part, Element) and part.tag == "form" and part not in path:
                 part.left_out = True
     return _plain(container)
 
