@@ -10,13 +10,17 @@ each round, and no task ever sees more than ``FAN_IN`` entries of it per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from daily_events.llm.work import normalised, read_table, settled
+from daily_events.llm.work import normalised, numbered, precedence, read_table, settled
 
 FAN_IN = 16
 
 
+def text_digest(text: Column) -> Column:
+    return F.unhex(F.sha2(normalised(text), 256))
+
+
 def merged_runs(digests: DataFrame) -> DataFrame:
     """The smallest id and the number of rows of every digest of (doc_id, digest)."""
     runs = max(1, digests.rdd.getNumPartitions())
@@ -44,7 +48,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     digests = settled(
         spark,
-        docs.select(F.col("doc_id").cast("long"), F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest")),
+        docs.select(F.col("doc_id").cast("long"), text_digest(F.col("text")).alias("digest")),
         "digests",
     )
     # Most texts occur once; only the others have to be looked up.
@@ -60,9 +64,21 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of identical texts, all columns kept."""
-    dropped = exact_groups(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """``docs`` with exactly one row of each group of identical texts, all columns kept.
+
+    Rows are told apart by numbers of their own, so null and repeated ids neither take
+    other texts with them nor protect copies.
+    """
+    spark = docs.sparkSession
+    rows = numbered(docs)
+    digests = settled(
+        spark,
+        rows.select(precedence("doc.doc_id", "row").alias("doc_id"), text_digest(F.col("doc.text")).alias("digest")),
+        "digests",
+    )
+    repeated = settled(spark, merged_runs(digests).filter("group_size > 1"), "repeated")
+    dropped = digests.join(repeated, "digest").filter("doc_id.row != keep_id.row").select("doc_id.row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from daily_events.llm.work import WORD, normalised, read_table, settled
+from daily_events.llm.work import WORD, normalised, numbered, read_table, settled
 
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
@@ -57,20 +57,28 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
     return levelled.select("source", "source_size", "rows", F.coalesce(target, "cap").alias("target"))
 
 
-def mixed_sizes(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_EPOCHS, seed: int = 7) -> DataFrame:
+def mixed_sizes(
+    docs: DataFrame,
+    weights: Sequence[float] = WEIGHTS,
+    most: int = MOST_EPOCHS,
+    seed: int = 7,
+    carried: Sequence[str] = (),
+) -> DataFrame:
     """Words that a mix of ``docs`` (doc_id, text, source) takes from every document.
 
     Returns doc_id, size, source_size, target, taken for every row.  ``taken`` counts
     repeats; per source it adds up to the target rounded to whole words, so one
     document per source may be cut.  Null texts have size 0, documents without a
-    source form a source of their own, and reruns give the same mix.
+    source form a source of their own, and reruns give the same mix.  Columns named in
+    ``carried`` are returned too.
     """
     spark = docs.sparkSession
     sized = settled(
         spark,
         docs.select(
             F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size"),
-            F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)).alias("order"),
+            F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.lit(seed)).alias("order"),
+            *carried,
         ),
         "sized",
     )
@@ -90,7 +98,7 @@ def mixed_sizes(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     )
     within = (
         Window.partitionBy("source", "range")
-        .orderBy(place, "order", "doc_id")
+        .orderBy(place, "order", "doc_id", "size", *carried)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     placed = joined.withColumn("end", F.sum("size").over(within)).join(
@@ -101,7 +109,8 @@ def mixed_sizes(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     left = budget - epochs * F.col("source_size")
     begins = F.col("start") + F.col("end") - F.col("size")
     partly = F.greatest(F.lit(0), F.least("size", left - begins))
-    return placed.select("doc_id", "size", "source_size", "target", (epochs * F.col("size") + partly).alias("taken"))
+    taken = (epochs * F.col("size") + partly).alias("taken")
+    return placed.select("doc_id", "size", "source_size", "target", taken, *carried)
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_EPOCHS) -> DataFrame:
@@ -112,10 +121,11 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
     out, and so are empty ones.  Columns stay as they are; a column n_chars follows
     the text.
     """
-    taken = mixed_sizes(docs, weights, most).filter("taken > 0").select("doc_id", "size", "taken")
+    rows = numbered(docs)
+    sizes = mixed_sizes(rows.select("doc.doc_id", "doc.text", "doc.source", "row"), weights, most, carried=["row"])
+    taken = sizes.filter("taken > 0").select("row", "size", "taken")
     copies = (
-        docs.select(F.struct("*").alias("doc"))
-        .join(taken, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+        rows.join(taken, "row")
         .withColumn("copy", F.explode(F.expr("sequence(0L, (taken - 1) div size)")))
         .withColumn("words", F.least("size", F.col("taken") - F.col("copy") * F.col("size")))
     )

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from daily_events.llm.components import component_roots
 from daily_events.llm.shingles import band_keys, shingle_set, signature
-from daily_events.llm.work import map_rows, read_table, settled
+from daily_events.llm.work import map_rows, numbered, precedence, read_table, settled
 
 BAND_ROWS = 5
 #: Chance that a pair exactly at the threshold shares no band.
@@ -214,9 +214,24 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, all columns kept."""
-    dropped = near_groups(docs, percent).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """``docs`` with exactly one row of each group of near duplicates, all columns kept.
+
+    Rows are grouped by numbers of their own, as ids can be missing or repeat.
+    """
+    spark = docs.sparkSession
+    rows = numbered(docs)
+    groups = near_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), percent)
+    placed = settled(
+        spark,
+        groups.select(F.col("doc_id").alias("row"), "component_id")
+        .join(rows.select("row", F.col("doc.doc_id").alias("named")), "row")
+        .select("component_id", precedence("named", "row").alias("place")),
+        "placed",
+    )
+    first = placed.groupBy("component_id").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    first = settled(spark, first.filter("size > 1"), "first")
+    dropped = placed.join(first, "component_id").filter("place.row != first.row").select("place.row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from daily_events.session import settled
 
-__all__ = ["BLANKS", "WORD", "arrow_schema", "map_rows", "normalised", "read_table", "remainder", "settled"]
+__all__ = ["BLANKS", "WORD", "arrow_schema", "map_rows", "normalised", "numbered", "precedence", "read_table", "remainder", "settled"]
 
 #: The blanks between words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -29,6 +29,22 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as a work table of each row's own number (row) and all its columns (doc).
+
+    Document ids can be missing or repeat; these numbers tell any two rows apart.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    return settled(docs.sparkSession, rows, "numbered")
+
+
+def precedence(doc_id: str, row: str) -> Column:
+    """Of equal documents the one that comes first stays: the smallest id, null last, then the first row."""
+    return F.struct(
+        F.col(doc_id).isNull().alias("nameless"), F.col(doc_id).cast("long").alias("doc_id"), F.col(row).alias("row")
+    )
+
+
 def remainder(column: str, divisor: int) -> Column:
     """crc32 of the id written as text, modulo ``divisor``: a stable way to split rows."""
     return F.pmod(F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")), F.lit(divisor))

@@ -33,6 +33,13 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert {r.doc_id for r in left.collect()} == {i for i, v in plain(ODD_TEXTS).items() if v[2]}
 
 
+def test_null_and_repeated_ids_lose_no_text_and_keep_no_copy(spark):
+    rows = [(None, "a"), (None, "b"), (None, "c"), (1, "a"), (2, "d"), (2, "e"), (2, "e"), (3, "d"), (None, "f"), (None, "f")]
+    docs = documents(spark, [t for _, t in rows], ids=[i for i, _ in rows]).repartition(3)
+    left = [(r.doc_id, r.text) for r in exact.without_copies(docs).collect()]
+    assert sorted(left, key=lambda r: r[1]) == [(1, "a"), (None, "b"), (None, "c"), (2, "d"), (2, "e"), (None, "f")]
+
+
 def test_empty_table(spark):
     assert exact.exact_groups(documents(spark, [])).count() == 0
 

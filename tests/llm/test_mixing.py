@@ -55,6 +55,12 @@ def test_the_mix_holds_the_taken_words_and_reruns_agree(spark):
     assert held == {i: n for i, n in taken.items() if n}
 
 
+def test_null_and_repeated_ids_are_not_multiplied(spark):
+    texts = [prose(i, 20) for i in range(12)]
+    mixed = mixing.mixed_documents(documents(spark, texts, ids=[None] * 6 + [1] * 6))
+    assert sorted(r.text for r in mixed.collect()) == sorted(texts)
+
+
 def test_odd_texts_and_empty_table(spark):
     assert mixing.mixed_sizes(documents(spark, ODD_TEXTS)).count() == len(ODD_TEXTS)
     assert mixing.mixed_sizes(documents(spark, [None, ""])).agg({"taken": "sum"}).first()[0] == 0

@@ -56,6 +56,15 @@ def test_one_document_of_each_group_stays(spark):
     assert {r.doc_id for r in left.collect()} == {i for i, v in brute_force(texts, 80).items() if v[2]}
 
 
+def test_null_and_repeated_ids_lose_no_text_and_keep_no_copy(spark):
+    a, b, c = (prose(i, 60) for i in range(3))
+    rows = [(7, a), (7, b), (5, a + " end"), (None, c), (None, c + " end"), (None, b + " end")]
+    docs = documents(spark, [t for _, t in rows], ids=[i for i, _ in rows])
+    left = {(r.doc_id, r.text.removesuffix(" end")) for r in near.without_near_copies(docs).collect()}
+    assert left == {(5, a), (7, b), (None, c)}
+    assert near.without_near_copies(docs).count() == 3
+
+
 def test_empty_table(spark):
     assert near.near_groups(documents(spark, [])).count() == 0
 
