@@ -3,7 +3,9 @@
 Very common words of a language (anchors) stand all over its running text and hardly
 at all in menus or lists.  Each anchor and the next few content words after it make one
 signature; the set of all signatures is the text's fingerprint.  Fingerprints of texts
-that share passages share signatures, whatever surrounds the passages.
+that share passages share signatures, whatever surrounds the passages.  Texts with few
+anchors, such as those in other languages, have a signature at every word instead, or at
+every character if blanks don't part their words.
 
 Two sets can't be more alike than the smaller is to the larger in size.  Comparisons that
 ask for a least likeness use that bound before they look at any signature.
@@ -31,6 +33,10 @@ el los las de y del se por con una para
 """.split()
 #: Content words in a signature.
 CHAIN = 3
+#: Texts with fewer chains than one for so many words have chains at all words.
+WORDS_A_CHAIN = 20
+#: Bytes a word, on average, from which a text is taken for one without blanks between words.
+UNPARTED = 30
 #: Letters and bytes of longer characters stay; all else parts words.  A-Z become a-z.
 _PARTS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -42,11 +48,21 @@ def _hashed(words: list[bytes]) -> np.ndarray:
 _ANCHOR_HASHES = np.unique(_hashed([w.encode() for w in ANCHORS]))
 
 
+def _chains(starts: np.ndarray, content: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Signatures of ``starts``, each with the ``CHAIN`` hashes of ``content`` from its place in ``following``."""
+    chained = following + CHAIN <= len(content)
+    following, chains = following[chained], starts[chained]
+    for k in range(CHAIN):
+        chains = (chains ^ content[following + k]) * np.uint64(0x9E3779B97F4A7C15)
+        chains ^= chains >> np.uint64(29)
+    return np.unique((chains >> np.uint64(32)).astype(np.uint32))
+
+
 def signatures(text: str | None) -> np.ndarray:
     """Sorted distinct 32-bit signatures of a text.
 
-    A text without an anchor before content words has one signature, of all its
-    characters; an empty text has none.
+    A text too short for a chain has one signature, of all its characters; an empty text
+    has none.
     """
     if not text:
         return np.empty(0, np.uint32)
@@ -58,14 +74,14 @@ def signatures(text: str | None) -> np.ndarray:
         anchor = _ANCHOR_HASHES[place] == hashed
         content = hashed[~anchor]
         # For each anchor, the number of content words before it is the place of the next one.
-        following = np.cumsum(~anchor)[anchor]
-        chained = following + CHAIN <= len(content)
-        following, chains = following[chained], hashed[anchor][chained]
-        for k in range(CHAIN):
-            chains = (chains ^ content[following + k]) * np.uint64(0x9E3779B97F4A7C15)
-            chains ^= chains >> np.uint64(29)
-        if len(chains):
-            return np.unique((chains >> np.uint64(32)).astype(np.uint32))
+        found = _chains(hashed[anchor], content, np.cumsum(~anchor)[anchor])
+        if len(found) * WORDS_A_CHAIN < len(words):
+            if len(raw) > UNPARTED * len(words):
+                hashed = _hashed([c.encode("utf-8", "surrogatepass") for c in text if not c.isspace()])
+            every = _chains(hashed, hashed, np.arange(1, len(hashed) + 1))
+            found = np.union1d(found, every)
+        if len(found):
+            return found
     return np.frombuffer(sha256(raw).digest()[:4], np.uint32)
 
 

@@ -33,6 +33,20 @@ def test_equal_texts_only_share_fingerprints():
     assert likeness(signatures(None), signatures("")) == 1 and likeness(signatures(""), signatures("x")) == 0
 
 
+@pytest.mark.parametrize(
+    "text, other",
+    [
+        ("|".join(f"item{chr(97 + i)}" for i in range(20)), "|".join(f"thing{chr(97 + i)}" for i in range(20))),
+        (" ".join("кошка сидела на красном ковре и смотрела в окно пока шёл дождь".split() * 2), "другой текст о погоде в горах"),
+        ("".join(chr(0x4E00 + i) for i in range(80)), "".join(chr(0x5E00 + i) for i in range(80))),
+    ],
+)
+def test_texts_without_anchors_stay_alike_after_an_edit(text, other):
+    edited = text[: len(text) // 2] + other[: len(other) // 2]
+    assert likeness(signatures(text), signatures(edited)) > 0.2
+    assert likeness(signatures(text), signatures(other)) == 0
+
+
 def test_odd_rows_and_empty_table(spark):
     schema = ", ".join(["doc_id long, text string, edited string, next string", *(f"{c} string" for c in CLASHING)])
     rows = [(i, t, t, A, *CLASHING) for i, t in enumerate(ODD_TEXTS)]
