@@ -29,9 +29,6 @@ BAND_ROWS = 5
 MISS_RATE = 1e-5
 #: Bits of the parity map that bounds how far two sets differ.
 PARITY_BITS = 1024
-#: Bits of the filter that finds the texts to read again, and the most ids it serves well.
-FILTER_BITS = 1 << 27
-MOST_FILTERED = FILTER_BITS // 12
 
 SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>, parity array<long>"
 SETS = "class_id long, shingles array<long>"
@@ -71,38 +68,10 @@ def _possible(percent: int) -> Column:
     return (F.greatest(differing, unequal) * (100 + percent)) <= sizes * (100 - percent)
 
 
-def _places(column: str) -> Column:
-    return F.array(*(F.pmod(F.xxhash64(column, F.lit(k)), F.lit(FILTER_BITS)) for k in range(3)))
-
-
 def _whole_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The shingle sets of the texts whose doc_id is in ``members``, and of a few others.
-
-    A Bloom filter of fixed size picks the texts where they are read, so they needn't
-    be shuffled to meet their ids.  More ids than it serves are joined instead.
-    """
-    if members.count() > MOST_FILTERED:
-        wanted = texts.join(members, "doc_id", "left_semi")
-        return map_rows(wanted, lambda: lambda i, text: (i, shingle_set(text).view(np.int64).tolist()), SETS)
-    place = F.explode(_places("doc_id"))
-    held = (
-        members.select(place.alias("place"))
-        .groupBy(F.floor(F.col("place") / 64).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits"))
-        .toArrow()
-    )
-    words = np.zeros(FILTER_BITS // 64, np.int64)
-    words[held["word"].to_numpy()] = held["bits"].to_numpy()
-
-    def start() -> Callable[..., tuple]:
-        def per_row(doc_id: int | None, places: list[int], text: str | None) -> tuple:
-            if doc_id is None or not all(int(words[p >> 6]) >> (p & 63) & 1 for p in places):
-                return None, None
-            return doc_id, shingle_set(text).view(np.int64).tolist()
-
-        return per_row
-
-    return map_rows(texts.select("doc_id", _places("doc_id"), "text"), start, SETS).filter("class_id IS NOT NULL")
+    """The shingle sets of the texts whose doc_id is in ``members``, which grow with the texts."""
+    wanted = texts.join(members.hint("merge"), "doc_id", "left_semi")
+    return map_rows(wanted, lambda: lambda i, text: (i, shingle_set(text).view(np.int64).tolist()), SETS)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -16,8 +16,9 @@ from itertools import combinations
 from operator import eq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from daily_events.llm.work import map_rows, read_table, remainder, settled
 
@@ -186,6 +187,11 @@ def scored(described: DataFrame, model: TableModel) -> DataFrame:
     return described.select("doc_id", "measures").mapInArrow(run, "doc_id long, score double")
 
 
+def _held_out() -> Column:
+    """Whether a row's label is kept out of learning: a third of all, by id."""
+    return remainder("doc_id", 3) == 1
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) by a model of the labels' quality.
 
@@ -194,17 +200,25 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     that a score depends on; null ones count as empty.  Without labels all scores are 0.5.
     """
     described = settled(docs.sparkSession, measured(docs), "measures")
-    held_out = remainder("doc_id", 3) == 1
-    model = learned(described.filter(~held_out), labels)
+    model = learned(described.filter(~_held_out()), labels)
     return scored(described, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that are likelier bad than good, all columns kept."""
-    rejected = quality_scores(docs, labels).filter("predicted = 0").select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, docs["doc_id"] == rejected["_rejected"], "left_anti")
+    """``docs`` without the rows whose text is likelier bad than good, all columns kept.
+
+    Each row is judged by its own text, where it lies, so null and repeated ids don't matter.
+    """
+    described = settled(docs.sparkSession, measured(docs.filter(~_held_out())), "measures")
+    model = learned(described, labels)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.scores(np.array([measures(t) for t in texts]).reshape(-1, len(MEASURES))))
+
+    return docs.filter(score("text") >= 0.5)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,8 @@ BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows handed to Python code at once, so that many long texts never meet in one list.
 ROWS_AT_ONCE = 256
+#: Bits of a row's number that hold its place in its file.
+ROW_BITS = 40
 
 
 def normalised(text: Column) -> Column:
@@ -30,12 +32,19 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` as a work table of each row's own number (row) and all its columns (doc).
+    """Each row's own number (row) and all its columns (doc).
 
-    Document ids can be missing or repeat; these numbers tell any two rows apart.
+    Document ids can be missing or repeat; these numbers tell any two rows apart, and stay
+    the same however often the rows are read.  Rows straight from files are numbered by file
+    and place in it; those of any other table are written as a work table first.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-    return settled(docs.sparkSession, rows, "numbered")
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        return numbered(settled(docs.sparkSession, docs, "documents"))
+    place = docs.metadataColumn("_metadata")
+    placed = docs.select(F.struct("*").alias("doc"), place["file_path"].alias("file"), place["row_index"].alias("at"))
+    # One row per file.
+    files = placed.select("file").distinct().select("file", F.row_number().over(Window.orderBy("file")).cast("long").alias("file_no"))
+    return placed.join(F.broadcast(files), "file").select((F.shiftleft("file_no", ROW_BITS) + F.col("at")).alias("row"), "doc")
 
 
 def precedence(doc_id: str, row: str) -> Column:
