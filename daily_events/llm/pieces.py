@@ -25,18 +25,22 @@ from daily_events.llm.work import map_rows, read_table
 
 SPACE = "▁"
 REMEMBERED = 1_000_000
+#: Characters of the longest stretch that is remembered, which bounds their memory.
+SHORT = 40
 MODEL_FILE = "piece_bpe_32k.model"
 
 
 class Remembered(dict):
-    """Ids by stretch, worked out when first asked for."""
+    """Ids by stretch, worked out when first asked for; long stretches each time."""
 
     def __init__(self, work_out: Callable[[str], tuple[int, ...]]):
         super().__init__()
         self.work_out = work_out
 
     def __missing__(self, stretch: str) -> tuple[int, ...]:
-        ids = self[stretch] = self.work_out(stretch)
+        ids = self.work_out(stretch)
+        if len(stretch) <= SHORT:
+            self[stretch] = ids
         return ids
 
 

@@ -3,9 +3,11 @@
 Very common words of a language (anchors) stand all over its running text and hardly
 at all in menus or lists.  Each anchor and the next few content words after it make one
 signature; the set of all signatures is the text's fingerprint.  Fingerprints of texts
-that share passages share signatures, whatever surrounds the passages.  Texts with few
-anchors, such as those in other languages, have a signature at every word instead, or at
-every character if blanks don't part their words.
+that share passages share signatures, whatever surrounds the passages.  Languages whose
+common words aren't known have anchors too: half of all other words, chosen by their hash,
+start a signature as well.  Each choice depends on the word alone, so an edit changes only
+the signatures next to it.  In scripts that put no blanks between words, every character
+counts as a word.
 
 Two sets can't be more alike than the smaller is to the larger in size.  Comparisons that
 ask for a least likeness use that bound before they look at any signature.
@@ -14,6 +16,7 @@ ask for a least likeness use that bound before they look at any signature.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from hashlib import sha256
@@ -32,11 +35,9 @@ le la les et des un une du en que dans est pour
 el los las de y del se por con una para
 """.split()
 #: Content words in a signature.
-CHAIN = 3
-#: Texts with fewer chains than one for so many words have chains at all words.
-WORDS_A_CHAIN = 20
-#: Bytes a word, on average, from which a text is taken for one without blanks between words.
-UNPARTED = 30
+CHAIN = 2
+#: Characters of scripts that put no blanks between words (Thai to Khmer, kana, Han).
+UNPARTED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 #: Letters and bytes of longer characters stay; all else parts words.  A-Z become a-z.
 _PARTS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -66,20 +67,16 @@ def signatures(text: str | None) -> np.ndarray:
     """
     if not text:
         return np.empty(0, np.uint32)
+    parted = text if text.isascii() else UNPARTED.sub(r" \1 ", text)
     raw = text.encode("utf-8", "surrogatepass")
-    words = raw.translate(_PARTS).split()
+    words = parted.encode("utf-8", "surrogatepass").translate(_PARTS).split()
     if words:
         hashed = _hashed(words)
         place = np.searchsorted(_ANCHOR_HASHES, hashed).clip(max=len(_ANCHOR_HASHES) - 1)
-        anchor = _ANCHOR_HASHES[place] == hashed
-        content = hashed[~anchor]
-        # For each anchor, the number of content words before it is the place of the next one.
-        found = _chains(hashed[anchor], content, np.cumsum(~anchor)[anchor])
-        if len(found) * WORDS_A_CHAIN < len(words):
-            if len(raw) > UNPARTED * len(words):
-                hashed = _hashed([c.encode("utf-8", "surrogatepass") for c in text if not c.isspace()])
-            every = _chains(hashed, hashed, np.arange(1, len(hashed) + 1))
-            found = np.union1d(found, every)
+        common = _ANCHOR_HASHES[place] == hashed
+        starts = common | (hashed >> np.uint64(63) == 0)
+        # For each start, the content words up to it tell the place of the next one.
+        found = _chains(hashed[starts], hashed[~common], np.cumsum(~common)[starts])
         if len(found):
             return found
     return np.frombuffer(sha256(raw).digest()[:4], np.uint32)

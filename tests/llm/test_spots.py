@@ -1,16 +1,21 @@
+import random
+
+import numpy as np
+import pandas as pd
 import pytest
 
 from daily_events.llm.spots import ANCHORS, compared, fingerprint, likeness, signatures
-from tests.llm.rows import CLASHING, ODD_TEXTS
+from tests.llm.rows import CLASHING, ODD_TEXTS, prose
 
 
 def by_hand(text):
-    """Anchors with the content words after them, as tuples."""
+    """Words that start a signature with the content words after them, as tuples."""
     words = "".join(c if c.isalpha() or ord(c) > 127 else " " for c in text).lower().split()
+    half = dict(zip(words, pd.util.hash_array(np.array([w.encode() for w in words], object), categorize=False) < 2**63))
     chains = set()
     for i, word in enumerate(words):
-        content = [w for w in words[i + 1 :] if w not in ANCHORS][:3]
-        if word in ANCHORS and len(content) == 3:
+        content = [w for w in words[i + 1 :] if w not in ANCHORS][:2]
+        if (word in ANCHORS or half[word]) and len(content) == 2:
             chains.add((word, *content))
     return chains
 
@@ -47,6 +52,17 @@ def test_texts_without_anchors_stay_alike_after_an_edit(text, other):
     assert likeness(signatures(text), signatures(other)) == 0
 
 
+@pytest.mark.parametrize("language", ["known", "unknown"])
+def test_one_more_word_changes_little(language):
+    common = ANCHORS[:22] if language == "known" else ["zag", "zog"]
+    for seed in range(60):
+        rng = random.Random(seed)
+        words = [rng.choice(common) if rng.random() < 0.35 else w for w in prose(seed, 200).split()]
+        more = [*words]
+        more.insert(rng.randrange(200), "extra")
+        assert likeness(signatures(" ".join(words)), signatures(" ".join(more))) > 0.9
+
+
 def test_odd_rows_and_empty_table(spark):
     schema = ", ".join(["doc_id long, text string, edited string, next string", *(f"{c} string" for c in CLASHING)])
     rows = [(i, t, t, A, *CLASHING) for i, t in enumerate(ODD_TEXTS)]
