@@ -14,6 +14,7 @@ ending in ``_query`` bind them to a tables directory with their usual defaults.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from daily_events.sources.batches import (
     default_profile,
     require_files,
 )
+from daily_events.sources.csvfiles import split_records
 from daily_events.sources.tables import dataset_profiles, event_lines, event_rows
 
 JOBS = ("extract", "transform", "extract_transform")
@@ -40,7 +42,7 @@ JOBS = ("extract", "transform", "extract_transform")
 
 def extract(
     spark: SparkSession,
-    lines: DataFrame,
+    lines: DataFrame | None,
     config: Config,
     batch: Batch,
     profile: str | None = None,
@@ -48,15 +50,20 @@ def extract(
 ) -> DataFrame:
     """Read a batch's landing files, publish them as the raw view and return them.
 
+    The files are read from ``lines``, a table of landing lines, or without one
+    from the batch's folder, where Spark splits large files over many tasks.
     ``config`` names each dataset's folder per profile (profiles table, mapping
     or YAML path); an unset ``profile`` comes from ``default_profile``.  Fails
     with ``KeyError`` for an unknown dataset or profile and with
     ``FileNotFoundError`` when the batch has no file.
     """
     root = configured_dir(config, batch.dataset, default_profile(profile))
-    files = batch_lines(lines, root, batch)
-    count = require_files(files, batch.directory(root))
-    rows = landing.typed_records(files, keep=())
+    if lines is None:
+        rows = split_records(spark, [batch.directory(root)]).drop("file_path")
+    else:
+        files = batch_lines(lines, root, batch)
+        require_files(files, batch.directory(root))
+        rows = landing.typed_records(files, keep=())
     publish(rows, batch.raw_view)
     if show:
         show_preview(rows)
@@ -79,7 +86,7 @@ def transform(spark: SparkSession, batch: Batch, lenient: bool = False, show: bo
 
 def extract_transform(
     spark: SparkSession,
-    lines: DataFrame,
+    lines: DataFrame | None,
     config: Config,
     batch: Batch,
     profile: str | None = None,
@@ -93,7 +100,7 @@ def extract_transform(
 
 def run_daily_job(
     spark: SparkSession,
-    lines: DataFrame,
+    lines: DataFrame | None,
     config: Config,
     dataset: str,
     process_date: str,
@@ -118,6 +125,16 @@ def run_daily_job(
     return extract_transform(spark, lines, config, batch, profile, show, lenient)
 
 
+def enriched_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The daily job on many batch folders ``<dir>/<dataset>_<yyyy_mm_dd>.csv`` at once.
+
+    Returns their enriched events with the dataset and batch date that each folder
+    names.  Folders are read as ``split_records`` reads them, in one Spark job.
+    """
+    rows = landing.with_batch(split_records(spark, folders))
+    return enrich_events(rows, keep=("dataset", "batch_date"))
+
+
 # --- Landing scans -------------------------------------------------------------
 
 
@@ -141,7 +158,7 @@ def dated_batch_scan(
     """Text records of one batch's files directly under ``root``; no file is an error."""
     batch = Batch(dataset, process_date)
     files = batch_lines(event_lines(spark, tables_dir), root, batch)
-    count = require_files(files, batch.directory(root))
+    require_files(files, batch.directory(root))
     return landing.records(files, keep=())
 
 
@@ -156,7 +173,7 @@ def configured_dataset_scan(
     batch = Batch(dataset, process_date)
     root = configured_dir(dataset_profiles(spark, tables_dir), dataset, profile)
     files = batch_lines(event_lines(spark, tables_dir), root, batch)
-    count = require_files(files, batch.directory(root))
+    require_files(files, batch.directory(root))
     return landing.records(files, keep=())
 
 

@@ -91,35 +91,23 @@ def _inferred_type(value: Column) -> list[Column]:
 def csv_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The type each header column of each file would get from all of its values.
 
-    Header and record lines are exploded together into (file, position, text):
-    one aggregation per (file, position) then takes the header's name and folds
-    the type tests of the records' values, combined map-side before the
-    shuffle.  Positions past the header carry no name and are dropped, so no
-    join with a header table is needed.
+    Records are exploded into (file, position, value), and one aggregation per
+    (file, position) folds the type tests of the values, combined map-side before
+    the shuffle.  It holds flags and a count only, so no text is sorted.  The few
+    header names then pick their positions; positions past the header drop out.
     """
     lines = event_lines(spark, tables_dir)
-    text = csvtext.strip_cr(F.col("line"))
-    is_header = F.col("line_no") == 1
-    useful = lines.where(is_header | ((F.col("line_no") > 1) & (text != "")))
-    cells = useful.select(
-        "file_path",
-        is_header.alias("_header"),
-        F.when(is_header, F.split(text, ",")).otherwise(csvtext.split_fields(text)).alias("_cells"),
-    ).select("file_path", "_header", F.posexplode("_cells").alias("_pos", "_raw"))
-    cells = cells.select(
-        "file_path",
-        "_pos",
-        "_header",
-        F.when(F.col("_header"), F.col("_raw")).otherwise(csvtext.field_value(F.col("_raw"))).alias("_v"),
-    )
-    value = F.when(~F.col("_header"), F.col("_v"))
-    tests = cells.select("file_path", "_pos", "_header", "_v", *_inferred_type(value))
+    cells = landing.data_lines(lines).select("file_path", F.posexplode(csvtext.split_fields(F.col("text"))).alias("_pos", "_raw"))
+    value = F.col("_v")
+    tests = cells.select("file_path", "_pos", csvtext.field_value(F.col("_raw")).alias("_v"))
+    tests = tests.select("file_path", "_pos", "_v", *_inferred_type(value))
     names = ("_int", "_bigint", "_double", "_boolean", "_date", "_timestamp")
     folded = tests.groupBy("file_path", "_pos").agg(
-        F.max(F.when(F.col("_header"), F.col("_v"))).alias("column_name"),
         F.count(value).alias("_values"),
         *[F.bool_and(F.when(value.isNotNull(), F.col(c))).alias(c) for c in names],
     )
+    named = landing.headers(lines).select("file_path", F.posexplode(F.split("header", ",")).alias("_pos", "column_name"))
+    folded = named.join(folded, ["file_path", "_pos"], "left").fillna(0, ["_values"])
     t = (
         F.when(F.col("_values") == 0, "string")
         .when(F.col("_int"), "int")
@@ -130,7 +118,7 @@ def csv_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("_timestamp"), "timestamp")
         .otherwise("string")
     )
-    return folded.where(F.col("column_name").isNotNull()).select(
+    return folded.select(
         "file_path",
         (F.col("_pos") + 1).cast("int").alias("ordinal"),
         "column_name",

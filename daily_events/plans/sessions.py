@@ -57,7 +57,7 @@ WITH marked AS (
     WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND event_time IS NOT NULL
     WINDOW w AS (PARTITION BY user_id ORDER BY event_time)),
 numbered AS (
-    SELECT *, SUM(starts) OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS n FROM marked)
+    SELECT *, SUM(starts) OVER (PARTITION BY user_id ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS n FROM marked)
 SELECT user_id, MIN(event_time) AS session_start, MAX(event_time) AS session_end,
        COUNT(DISTINCT event_id) AS events
 FROM numbered GROUP BY user_id, n

@@ -87,6 +87,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, decompressed if its name says so; None if it is empty."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(p)
+    stream = fs.open(p)
+    try:
+        body = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(body, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty if it does not exist."""
     fs, p = _fs(spark, path)

@@ -210,8 +210,11 @@ def source_path() -> Column:
     Spark reports local files as ``file:`` URIs; that scheme is dropped so a
     folder configured as ``/data/raw`` matches.  Other schemes (``s3a://``,
     ``hdfs://``) stay, and folders on them are configured with the scheme.
+    Characters that URIs encode, such as blanks, are decoded.
     """
-    return F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    # Decoding would turn a plus sign into a blank.
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def file_contents(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -33,3 +33,8 @@ def batch_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dataset_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Configured CSV directory per dataset and location profile."""
     return read_table(spark, tables_dir, "dataset_profiles")
+
+
+def extract_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When landing batches were extracted, one row per run."""
+    return read_table(spark, tables_dir, "extract_runs")

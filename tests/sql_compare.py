@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("event_rows", "event_lines", "batch_arrivals", "dataset_profiles")
+TABLES = ("event_rows", "event_lines", "batch_arrivals", "dataset_profiles", "extract_runs")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
