@@ -36,7 +36,7 @@ def versions(events: DataFrame) -> DataFrame:
 
 def events_at(history: DataFrame, moment: dt.datetime | Column) -> DataFrame:
     """The events of a version ``history`` as they stood at ``moment``."""
-    at = moment if isinstance(moment, Column) else F.lit(moment)
+    at = moment if isinstance(moment, Column) else F.lit(str(moment)).cast("timestamp_ntz")
     current = F.col("valid_to").isNull() | (F.col("valid_to") > at)
     return history.where((F.col("valid_from") <= at) & current).drop("valid_from", "valid_to")
 
