@@ -20,7 +20,7 @@ from uuid import UUID
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from daily_events.llm.work import arrow_schema, map_rows
+from daily_events.llm.work import arrow_schema
 from daily_events.session import fresh_dir
 
 #: Field names of ARC header lines by version, as their version blocks spell them.
@@ -32,7 +32,8 @@ ARC_FIELDS = {
 NUMBER = "X-Record-Number"
 #: A WARC record ends with two empty lines.
 END = "\r\n\r\n"
-RECORDS_PER_ARCHIVE = 20_000
+#: Bytes of records, before compression, from which an archive is closed.
+ARCHIVE_BYTES = 32 << 20
 
 ARC_RECORD = "number long, digest string, url string, date string, ip string, head binary, payload binary"
 WARC_RECORD = (
@@ -45,11 +46,16 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(sha1(payload).digest()).decode()
 
 
-def record_id(number: int) -> str:
+def record_id(number: int | str) -> str:
     """The same identifier for the same record in every run."""
     return UUID(bytes=blake2b(f"record {number}".encode(), digest_size=16).digest(), version=4).urn
 
 
+def _number(head: bytes) -> int | None:
+    number = http_field(head, NUMBER)
+    return int(number) if number else None
+
+
 def http_field(head: bytes, name: str) -> str:
     """A field of an HTTP header; empty if it is missing."""
     wanted = name.lower().encode() + b":"
@@ -96,19 +102,20 @@ def _parsed(with_payload: bool) -> Callable[[bytes], Iterator[tuple]]:
         for r in arc_records(content):
             head, _, payload = r["content"].partition(b"\r\n\r\n")
             kept = (head, payload) if with_payload else (None, None)
-            number = int(http_field(head, NUMBER))
-            yield number, payload_digest(payload), r["URL"], r["Archive-date"], r["IP-address"], *kept
+            yield _number(head), payload_digest(payload), r["URL"], r["Archive-date"], r["IP-address"], *kept
 
     return rows
 
 
-def _warc_text(number: int, digest: str, url: str, date: str, ip: str, head: bytes, payload: bytes, keeper: int | None) -> tuple:
+def _warc_text(
+    number: int | None, digest: str, url: str, date: str, ip: str, head: bytes, payload: bytes, keeper: int | None
+) -> bytes:
     """A WARC record but for its end; ``keeper`` is the record that holds an equal payload."""
     revisit = keeper is not None and keeper != number
     block = head + b"\r\n\r\n" + (b"" if revisit else payload)
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<{record_id(number)}>",
+        "WARC-Record-ID": f"<{record_id(f'{url} {date} {digest}' if number is None else number)}>",
         "WARC-Date": datetime.strptime(date, "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ"),
         "WARC-Target-URI": url,
         "WARC-IP-Address": ip,
@@ -121,15 +128,38 @@ def _warc_text(number: int, digest: str, url: str, date: str, ip: str, head: byt
         fields["WARC-Refers-To"] = f"<{record_id(keeper)}>"
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     header = "".join(f"{k}: {v}\r\n" for k, v in fields.items())
-    return (f"WARC/1.1\r\n{header}\r\n".encode() + block,)
+    return f"WARC/1.1\r\n{header}\r\n".encode() + block
+
+
+def _packed(archive_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """WARC archives, each in one value and but for its end, of the records in batches."""
+
+    def archive(records: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"archive": pa.array([END.encode().join(records)], pa.binary())})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[bytes] = []
+        size = 0
+        for batch in batches:
+            for at in range(batch.num_rows):
+                held.append(_warc_text(*(c[at].as_py() for c in batch.columns)))
+                size += len(held[-1])
+                if size >= archive_bytes:
+                    yield archive(held)
+                    held, size = [], 0
+        if held:
+            yield archive(held)
+
+    return run
 
 
-def convert(archives: DataFrame, path: str) -> None:
+def convert(archives: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write the records of ARC ``archives`` (one column: their bytes) as WARC archives under ``path``.
 
-    Every record's HTTP header has its number in the field ``NUMBER``.  Of records with
-    equal payloads, empty ones too, the one with the largest number keeps it.  Only
-    payloads that repeat are looked up, by digest.
+    Every record's HTTP header has its number in the field ``NUMBER``, which may be empty.
+    Of records with equal payloads, empty ones too, the one with the largest number keeps
+    it; so do its exact repeats, and all if none has a number.  Only payloads that repeat
+    are looked up, by digest.  Archives are closed once they hold ``archive_bytes``.
     """
     equal = (
         _each(archives, _parsed(with_payload=False), ARC_RECORD)
@@ -140,10 +170,10 @@ def convert(archives: DataFrame, path: str) -> None:
     )
     records = _each(archives, _parsed(with_payload=True), ARC_RECORD).join(equal, "digest", "left")
     ordered = records.select("number", "digest", "url", "date", "ip", "head", "payload", "keeper")
-    texts = map_rows(ordered, lambda: _warc_text, "record binary")
+    packed = ordered.mapInArrow(_packed(archive_bytes), "archive binary")
     # The text writer ends each value with the separator, which is a WARC record's end.
-    texts.select(F.col("record").cast("string")).write.option("lineSep", END).option("compression", "gzip").option(
-        "maxRecordsPerFile", RECORDS_PER_ARCHIVE
+    packed.select(F.col("archive").cast("string")).write.option("lineSep", END).option("compression", "gzip").option(
+        "maxRecordsPerFile", 1
     ).text(path)
 
 
@@ -171,7 +201,7 @@ def _described(content: bytes) -> Iterator[tuple]:
             raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
         size = int(http_field(head, "Content-Length")) if revisit else len(payload)
         refers_to = fields.get("WARC-Refers-To", "").strip("<>") or None
-        yield int(http_field(head, NUMBER)), fields["WARC-Record-ID"].strip("<>"), fields["WARC-Type"], refers_to, size, digest
+        yield _number(head), fields["WARC-Record-ID"].strip("<>"), fields["WARC-Type"], refers_to, size, digest
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -182,8 +212,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     records = _each(files, _described, WARC_RECORD)
-    kept = records.filter("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to_id"), F.col("number").alias("refers_to")
+    # A record that was archived twice is still one record to refer to.
+    kept = records.filter("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to_id")).agg(
+        F.max("number").alias("refers_to")
     )
     alone = records.filter("refers_to_id IS NULL").withColumn("refers_to", F.lit(None).cast("long"))
     revisits = records.filter("refers_to_id IS NOT NULL").join(kept, "refers_to_id", "left")

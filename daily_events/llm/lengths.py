@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -101,3 +101,53 @@ def document_lengths(spark: SparkSession, tables: str, vocabularies: str | None
     """Length histogram of all documents; ``vocabularies`` is the tokenizer folder, by default TOKENIZER_DIR."""
     folder = vocabularies or os.environ["TOKENIZER_DIR"]
     return length_histogram(read_table(spark, tables, "documents"), os.path.join(folder, RANKS_FILE))
+
+
+#: Context limits from 128 to 131,072 tokens.
+CONTEXT_LIMITS = tuple(2**n for n in range(7, 18))
+WORDS = r"[^ \t\n\r]+"
+
+
+def lengths_by_source(docs: DataFrame, context_limits: Sequence[int] = CONTEXT_LIMITS) -> DataFrame:
+    """How long the documents of each source are in words, and what each context limit leaves.
+
+    Returns source, context_limit, documents, tokens, p50, p90, p99 and truncated_tokens.
+    Documents are counted by length first, so a source with most of the documents is left
+    with one row per length.  Null texts count as empty, and a null source is one of its own.
+    """
+    words = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("length")
+    counted = docs.select("source", words).groupBy("source", "length").agg(F.count("*").alias("n"))
+    source = Window.partitionBy("source")
+    running = counted.select(
+        "*",
+        F.sum("n").over(source).alias("documents"),
+        F.sum("n").over(source.orderBy("length").rowsBetween(Window.unboundedPreceding, 0)).alias("within"),
+    )
+    quantiles = [
+        F.min(F.when(F.col("within") * 100 >= F.col("documents") * p, F.col("length"))).alias(f"p{p}") for p in (50, 90, 99)
+    ]
+    limits = sorted(set(context_limits))
+    left = [
+        F.struct(F.lit(limit).cast("long").alias("context_limit"), F.sum(F.least("length", F.lit(limit)) * F.col("n")).alias("truncated_tokens"))
+        for limit in limits
+    ]
+    sums = running.groupBy("source").agg(
+        F.max("documents").alias("documents"), F.sum(F.col("length") * F.col("n")).alias("tokens"), *quantiles, F.array(*left).alias("left")
+    )
+    rows = sums.select("*", F.inline("left"))
+    return rows.select("source", "context_limit", "documents", "tokens", "p50", "p90", "p99", "truncated_tokens")
+
+
+def document_lengths_by_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Words and lengths of all documents per source, and the words left under each context limit."""
+    return lengths_by_source(read_table(spark, tables, "documents"))
+
+
+DOCUMENT_LENGTHS_BY_SOURCE_SQL = r"""
+WITH sized AS (SELECT source, COALESCE(len(regexp_extract_all(text, '[^ \t\n\r]+')), 0) AS length FROM documents),
+limits AS (SELECT CAST(2 ** n AS BIGINT) AS context_limit FROM range(7, 18) r(n))
+SELECT source, context_limit, COUNT(*) AS documents, SUM(length) AS tokens,
+       quantile_disc(length, 0.5) AS p50, quantile_disc(length, 0.9) AS p90, quantile_disc(length, 0.99) AS p99,
+       SUM(LEAST(length, context_limit)) AS truncated_tokens
+FROM sized, limits GROUP BY source, context_limit
+"""

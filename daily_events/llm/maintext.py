@@ -1,16 +1,22 @@
 """Main text of web pages by scoring their element trees.
 
 Every block of text earns points for its length and its commas.  It passes them to the
-elements around it, fewer with distance, and an element's score falls with the share of
-its text that lies in links.  The best container is the core of the article; headings,
+elements around it, half as many with every step, and an element's score falls with the
+share of its text that lies in links.  The best container is the core of the article; headings,
 paragraphs and other text around it belong to it, lists of links don't.  Parts whose tag
-says that they aren't article text earn nothing and are left out.  So are parts whose class says so, unless the
-article is in them: ``layout has-sidebar`` names the frame of a page, not its sidebar.
+says that they aren't article text earn nothing and are left out.  So are parts whose class
+says so, unless the article is in them: ``layout has-sidebar`` names the frame of a page, not
+its sidebar.  Within an article the whole name must say so: ``share-buttons`` does, but
+``share-price`` doesn't.
+
+Sizes and points are summed from the innermost elements outwards, so time grows with the
+length of a page and not with how deep its elements are nested.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Set
 from html.parser import HTMLParser
 
@@ -44,6 +50,12 @@ LENGTHY = frozenset(
 )
 #: How much more text than the rest of the page such a part must hold to be taken for a frame.
 LENGTHY_SHARE = 20
+#: Words that add nothing to such a name.
+NEUTRAL = frozenset(
+    "area article articles bar block body bottom box btn button buttons container content entry form group header "
+    "icon icons inline inner item items left link links list module outer page panel placeholder post posts right row "
+    "section site slot stories story text title top unit wrap wrapper".split()
+)
 #: A name with one of these words says what an element has around or in it, not what it is.
 STATES = frozenset("has no with without".split())
 #: Start tags that end an open paragraph, and items that end an open item of their kind.
@@ -55,15 +67,18 @@ MOST_LINKED = 0.5
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "left_out", "score", "length", "linked", "marks", "in_link", "in_article", "plain", "told")
+    __slots__ = (
+        "tag", "parent", "parts", "left_out", "score", "own", "length", "linked", "marks", "in_link", "in_article", "beneath", "plain", "told"
+    )
 
     def __init__(self, tag: str, parent: Element | None, left_out: bool):
         self.tag, self.parent, self.left_out = tag, parent, left_out
         self.parts: list[Element | str] = []
-        self.score, self.length, self.linked = 0.0, 0, 0
+        self.score, self.own, self.length, self.linked = 0.0, 0, 0, 0
         self.marks: set[str] = set()
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
         self.in_article = parent is not None and parent.in_article
+        self.beneath = parent is not None and (parent.beneath or parent.tag in ARTICLE)
         self.plain, self.told = 0, 0  # text outside links, and what of it stands in article elements
 
     def above(self) -> Iterator[Element]:
@@ -79,6 +94,7 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None, False)
+        self.opened: Counter[str] = Counter()
         self.feed(html)
         self.close()
         _leave_out_marked(self.root)
@@ -92,11 +108,13 @@ class PageTree(HTMLParser):
             self.open.parts.append(" ")
             return
         names = [set(re.split(r"[^a-z]+", n)) for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()]
-        named = {w for words in names if not words & STATES for w in words}
+        names = [words - {""} for words in names if not words & STATES]
+        if self.open.in_article:
+            names = [words for words in names if words <= ASIDE | NEUTRAL]
+        named = {w for words in names for w in words}
         out = self.open.left_out or tag in UNSEEN
-        heads_page = not out and (tag == "header" or "header" in named)
-        if heads_page:
-            heads_page = not any(e.tag in ARTICLE for e in (self.open, *self.open.above()))
+        in_page = not self.open.beneath and self.open.tag not in ARTICLE
+        heads_page = not out and in_page and (tag == "header" or "header" in named)
         element = Element(tag, self.open, out or (heads_page and tag == "header"))
         if tag not in ARTICLE:
             element.marks = named & ASIDE | ({"header"} if heads_page else set())
@@ -104,37 +122,48 @@ class PageTree(HTMLParser):
             element.in_article = True
         self.open.parts.append(element)
         self.open = element
+        self.opened[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._end({tag}, within=tag in INLINE or tag == "p")
 
     def _end(self, tags: set[str], within: bool) -> None:
         """Close the innermost open element of ``tags``; ``within`` a block, not beyond it."""
-        element: Element | None = self.open
-        while element and element.tag not in tags:
+        if not any(self.opened[tag] for tag in tags):
+            return
+        ended: list[str] = []
+        element = self.open
+        while element.tag not in tags:
             if within and element.tag not in INLINE:
                 return
+            ended.append(element.tag)
             element = element.parent
-        if element and element.parent:
-            self.open = element.parent
+        self.opened.subtract([*ended, element.tag])
+        self.open = element.parent
 
     def handle_data(self, data: str) -> None:
         if self.open.left_out or not data:
             return
         self.open.parts.append(data)
-        size, link = len(data.strip()), False
-        if not size:
-            return
-        element: Element | None = self.open
-        plain = 0 if element.in_link else size
-        told = plain if element.in_article else 0
-        while element:
-            link = link or element.tag == "a"
-            element.length += size
-            element.linked += size * link
-            element.plain += plain
-            element.told += told
-            element = element.parent
+        size = len(data.strip())
+        self.open.own += size
+
+
+def _measure(root: Element) -> None:
+    """Sum up how much text each element holds, and how much of it lies in links."""
+    order = list(_elements(root))
+    for element in order:
+        element.length, element.linked = element.own, 0
+        element.plain = 0 if element.in_link else element.own
+        element.told = element.plain if element.in_article else 0
+    for element in reversed(order):
+        if element.tag == "a":
+            element.linked = element.length
+        if element.parent:
+            element.parent.length += element.length
+            element.parent.linked += element.linked
+            element.parent.plain += element.plain
+            element.parent.told += element.told
 
 
 def _marked(element: Element) -> list[Element]:
@@ -153,6 +182,7 @@ def _leave_out_marked(root: Element) -> None:
     A frame holds more text than all that isn't marked.  On pages with article elements
     only the text in those counts.
     """
+    _measure(root)
     size = (lambda e: e.told) if root.told else (lambda e: e.plain)
     around = _marked(root)
     rest = size(root) - sum(map(size, around))
@@ -164,11 +194,7 @@ def _leave_out_marked(root: Element) -> None:
         around = [e for e in around if e is not frame] + within
     for element in around:
         element.left_out = True
-        linked = element.linked
-        for above in element.above():
-            linked = element.length if above.tag == "a" else linked
-            above.length -= element.length
-            above.linked -= linked
+    _measure(root)
 
 
 def _texts(element: Element, inside: list[str], out: list[str]) -> None:
@@ -226,21 +252,23 @@ def _density(element: Element) -> float:
 def main_text(html: str | None) -> str:
     """The page's article: its blocks in page order, parted by an empty line."""
     root = PageTree(html or "").root
-    for element in list(_elements(root)):
-        if element.tag in INLINE or element is root:
+    for element in reversed(list(_elements(root))):
+        if element is root:
             continue
-        text = _own_text(element).strip()
-        if text:
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
-            for k, above in enumerate(element.above()):
-                above.score += points / (1, 2)[k] if k < 2 else points / (3 * k)
+        text = "" if element.tag in INLINE else _own_text(element).strip()
+        points = 1 + text.count(",") + min(len(text) / 100, 3) if text else 0
+        element.parent.score += points + element.score / 2
     if not root.length:
         return ""
     scored = [e for e in _elements(root) if e.tag not in INLINE and e.tag != "p" and e.score > 0]
     best = max(scored, key=lambda e: e.score * (1 - _density(e)), default=root)
-    # An article element around the container is the whole article.
-    best = next((e for e in best.above() if e.tag in ARTICLE and not e.left_out), best)
-    if best.tag in ARTICLE or best.parent is None:
+    if best.tag in ARTICLE or best.beneath:
+        # Article elements hold the whole article, which may go on in a further one.
+        outermost = [e for e in _elements(root) if e.tag in ARTICLE and not e.beneath]
+        around = {best, *best.above()}
+        told = [e for e in reversed(outermost) if e in around or _density(e) < MOST_LINKED]
+        return "\n\n".join(block for e in told for block in _without_forms(e))
+    if best.parent is None:
         return "\n\n".join(_without_forms(best))
     container, inner = best, best
     for above in best.above():

@@ -3,7 +3,7 @@ import pytest
 from daily_events.llm import archives
 
 
-def arc(version: str, rows: list[tuple[int, bytes]]) -> bytes:
+def arc(version: str, rows: list[tuple[int | str, bytes]]) -> bytes:
     """A small ARC archive; its pages are made up for the tests."""
     block = f"{version} 0 Test\n{archives.ARC_FIELDS[version]}\n".encode()
     out = f"filedesc://t.arc 0.0.0.0 20260101000000 text/plain {len(block)}\n".encode() + block + b"\n"
@@ -33,6 +33,26 @@ def test_records_survive_the_conversion(spark):
         assert (r.record_type, r.refers_to) == (("response", None) if keeper == number else ("revisit", keeper))
 
 
+def test_repeated_and_unnumbered_records(spark):
+    rows = [(1, b"same"), (3, b"same"), (3, b"same"), (1, b"same"), ("", b"same"), ("", b"other"), ("", b"other")]
+    found = archives.converted(spark.createDataFrame([(bytearray(arc("1", rows)),)], "content binary")).collect()
+    got = sorted(((r.number or 0, r.record_type, r.refers_to, r.payload_bytes) for r in found), key=str)
+    assert got == [
+        (0, "response", None, 5), (0, "response", None, 5), (0, "revisit", 3, 4),
+        (1, "revisit", 3, 4), (1, "revisit", 3, 4), (3, "response", None, 4), (3, "response", None, 4),
+    ]
+
+
+def test_archives_are_closed_by_size(spark, tmp_path):
+    rows = [(n, f"{n} ".encode() * 5_000) for n in range(10, 30)]
+    path = str(tmp_path / "warc")
+    contents = spark.createDataFrame([(bytearray(arc("2", rows)),)], "content binary").coalesce(1)
+    archives.convert(contents, path, archive_bytes=50_000)
+    sizes = [sum(len(b) for _, b in archives.warc_records(f.read_bytes())) for f in (tmp_path / "warc").glob("*.gz")]
+    assert len(sizes) >= 5 and max(sizes) < 70_000
+    assert archives.read_archives(spark, path).count() == 20
+
+
 def test_no_archives(spark):
     assert archives.converted(spark.createDataFrame([], "content binary")).count() == 0
 

@@ -1,6 +1,7 @@
 import base64
 import os
 
+import duckdb
 import pytest
 import tiktoken
 
@@ -40,3 +41,22 @@ def test_every_limit_matches_a_plain_count(spark, encoding):
 
 def test_empty_table(spark):
     assert lengths.length_histogram(documents(spark, []), RANKS).count() == 0
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_lengths_by_source_match_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{tables_dir}/documents.parquet')")
+    want = con.execute(lengths.DOCUMENT_LENGTHS_BY_SOURCE_SQL).fetchall()
+    got = [tuple(r) for r in lengths.document_lengths_by_source(spark, tables_dir).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and got
+
+
+def test_lengths_by_source_of_odd_texts(spark):
+    texts, sources = [None, "", "a\u00a0b\x0bc", " a\tb\r\nc ", "x " * 300], ["s", "s", "s", None, None]
+    rows = lengths.lengths_by_source(documents(spark, texts, sources, extra=CLASHING), [200, 2, 200]).collect()
+    assert {tuple(r) for r in rows} == {
+        (None, 2, 2, 303, 3, 300, 300, 4), (None, 200, 2, 303, 3, 300, 300, 203), ("s", 2, 3, 1, 0, 1, 1, 1), ("s", 200, 3, 1, 0, 1, 1, 1)
+    }
+    assert lengths.lengths_by_source(documents(spark, [])).count() == 0
