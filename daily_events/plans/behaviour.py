@@ -62,7 +62,8 @@ def funnel(events: DataFrame, steps: Sequence[str] = STEPS, window: dt.timedelta
     # From the last step back: when does each event's user soonest complete every later step?
     for k in range(len(steps) - 1, 0, -1):
         ends = {f"from{k}to{k + 1}": "event_time"} | {f"from{k}to{n}": f"from{k + 1}to{n}" for n in range(k + 2, len(steps) + 1)}
-        times = _soonest_after(times, f"is{k + 1}", ends)
+        # Each pass reads its rows twice; written once, they aren't worked out again.
+        times = _soonest_after(settled(events.sparkSession, times, "step-times"), f"is{k + 1}", ends)
     in_time = [F.lit(1)] + [
         F.when(F.col(f"from1to{n}") - F.col("event_time") <= F.lit(window), n) for n in range(2, len(steps) + 1)
     ]
