@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daily_events.functions import csvtext
 from daily_events.functions.times import wall_micros
 from daily_events.schema import LANDING_COLUMNS, STANDARD_HEADER
+from daily_events.session import fresh_dir, settled
 from daily_events.sources import landing
 from daily_events.sources.batches import resolve_names
 from daily_events.sources.tables import batch_arrivals, event_lines
@@ -244,14 +245,15 @@ def validate_records(lines: DataFrame) -> DataFrame:
     Checks in order: field count against the header, missing event type, event
     id not an integer, amount present but not a number, event time present but
     not a timestamp.  Values keep their text columns, so clean records can be
-    loaded and quarantined ones inspected.
+    loaded and quarantined ones inspected.  The headers are written as a small
+    work table first, so Spark sends them to the lines instead of shuffling all text.
     """
     heads = landing.headers(lines).select(
         "file_path",
         F.size("names").alias("_width"),
         landing.column_positions(F.col("names")).alias("_pos"),
     )
-    data = landing.data_lines(lines).join(heads, "file_path")
+    data = landing.data_lines(lines).join(settled(lines.sparkSession, heads, "headers"), "file_path")
     split = data.select(
         "file_path", "line_no", "text", "_width", "_pos",
         csvtext.split_fields(F.col("text")).alias("_fields"),
@@ -302,7 +304,6 @@ def batch_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFra
     Returns the outcome per record read back from the written tables.
     """
     from daily_events.plans.loads import quarantine_landing
-    from daily_events.session import fresh_dir
 
     out = quarantine_landing(spark, event_lines(spark, tables_dir), fresh_dir(spark, "quarantine"))
     return out["checked"].select("file_path", "line_no", "valid", "reason")

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from daily_events.plans import quality, reports
+from daily_events.plans import landing_checks, quality, reports
+from daily_events.sources.tables import event_lines
 from tests.plans import plan_text
 
 AGGREGATING = [
@@ -45,3 +46,15 @@ def test_scans_read_only_used_columns(spark, tables, fn, unused):
 def test_top_users_is_a_top_k_not_a_sort(spark, tables):
     plan = plan_text(reports.top_users_by_amount(spark, tables))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_validation_sends_headers_to_the_lines(spark, tables):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    # Far below the size of the landing text, above that of its headers.
+    spark.conf.set(limit, "50000")
+    try:
+        plan = plan_text(landing_checks.validate_records(event_lines(spark, tables)))
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
