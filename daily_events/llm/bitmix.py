@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from copy import copy
 
 import numpy as np
@@ -25,13 +26,17 @@ class BitMixer:
     the curve that corrects its result.  Weights and curves are learned online, from each
     batch of bits after it has been predicted.  The bits learned from are those that were
     counted, so each is predicted as if its own count were missing.
+
+    Callers can pass ``given`` further predictions with each bit, as log odds.  The mix then
+    starts from these alone, and learns how far the contexts help.
     """
 
-    def __init__(self, counts: np.ndarray, gates: int):
+    def __init__(self, counts: np.ndarray, gates: int, given: int = 0):
         self.inputs = self._odds(counts)
         #: For each slot, the prediction without one 0 and without one 1.
         self.others = np.stack([self._odds(np.maximum(counts - own, 0)) for own in np.eye(2, dtype=np.int64)], axis=-1)
-        self.weights = np.full((gates, len(counts)), 1.0 / len(counts))
+        first = [0.0] * len(counts) + [1.0 / given] * given if given else [1.0 / len(counts)] * len(counts)
+        self.weights = np.tile(first, (gates, 1))
         self.curves = np.tile(np.linspace(-RANGE, RANGE, STEPS), (gates, 1))
         #: How many bits are behind each gate's weights and each place of its curve.
         self.weighed, self.bent = np.zeros(gates), np.zeros(self.curves.shape)
@@ -53,8 +58,8 @@ class BitMixer:
         mixer.curves = values[self.weights.size :].reshape(self.curves.shape)
         return mixer
 
-    def _mixed(self, tables: np.ndarray, slots: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs = np.stack([table.take(s) for table, s in zip(tables, slots, strict=True)])
+    def _mixed(self, tables: np.ndarray, slots: np.ndarray, gate: np.ndarray, given: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        inputs = np.stack([*(table.take(s) for table, s in zip(tables, slots, strict=True)), *given])
         total = np.zeros(len(gate))
         for k, row in enumerate(inputs):
             total += row * self.weights[:, k].take(gate)
@@ -67,27 +72,32 @@ class BitMixer:
         flat = self.curves.ravel()
         return flat.take(at) * (1 - part) + flat.take(at + 1) * part, at, part
 
-    def learn(self, slots: np.ndarray, gate: np.ndarray, bits: np.ndarray) -> None:
+    def learn(
+        self, slots: np.ndarray, gate: np.ndarray, bits: np.ndarray, given: Sequence[np.ndarray] = (), times: np.ndarray | None = None
+    ) -> None:
+        """Learn from ``bits``, each of which counts once or as many ``times`` as stated."""
+        times = np.ones(len(bits)) if times is None else times
         for start in range(0, len(bits), BATCH):
             part = slice(start, start + BATCH)
-            g, b = gate[part], bits[part]
-            inputs, total = self._mixed(self.others, slots[:, part] * 2 + b, g)
-            wrong = b - 1 / (1 + np.exp(-total))
-            seen = np.bincount(g, minlength=len(self.weights))
+            g, b, n = gate[part], bits[part], times[part]
+            inputs, total = self._mixed(self.others, slots[:, part] * 2 + b, g, [row[part] for row in given])
+            wrong = n * (b - 1 / (1 + np.exp(-total)))
+            seen = np.bincount(g, n, len(self.weights))
             self.weighed += seen
             for k, row in enumerate(inputs):
                 self.weights[:, k] += WEIGHT_RATE * np.bincount(g, wrong * row, len(self.weights)) / (seen + 1)
             refined, at, share = self._refined(total, g)
             wrong = b - 1 / (1 + np.exp(-refined))
             size = self.curves.size
-            step = np.bincount(at, wrong * (1 - share), size) + np.bincount(at + 1, wrong * share, size)
-            weight = np.bincount(at, 1 - share, size) + np.bincount(at + 1, share, size)
+            low, high = n * (1 - share), n * share
+            step = np.bincount(at, wrong * low, size) + np.bincount(at + 1, wrong * high, size)
+            weight = np.bincount(at, low, size) + np.bincount(at + 1, high, size)
             self.bent += weight.reshape(self.bent.shape)
             self.curves += (CURVE_RATE * step / (weight + 50)).reshape(self.curves.shape)
 
-    def cost(self, slots: np.ndarray, gate: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    def cost(self, slots: np.ndarray, gate: np.ndarray, bits: np.ndarray, given: Sequence[np.ndarray] = ()) -> np.ndarray:
         """log10 of the probability given to each bit."""
-        refined, _, _ = self._refined(self._mixed(self.inputs, slots, gate)[1], gate)
+        refined, _, _ = self._refined(self._mixed(self.inputs, slots, gate, given)[1], gate)
         return np.logaddexp(0, np.where(bits == 1, -refined, refined)) * (-1 / np.log(10))
 
 

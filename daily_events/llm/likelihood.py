@@ -1,11 +1,12 @@
 """Score texts by a language model that mixes context statistics bit by bit.
 
 A text is a sequence of words and an end.  Each is coded as the six bits of its class,
-then as a word of that class.  A class holds words of one frequency range that are most
+then as the bits of its letters.  A class holds words of one frequency range that are most
 common in one group of languages.  Several tables, addressed by the classes before a
-word, predict each class bit, and a mixer combines them.  Words that the training texts
-lack form a class of their own and are spelled: a second mixer predicts the bits of their
-letters from the letters before.  A new word that a text repeats is spelled once; each
+word, predict each class bit, and a mixer combines them.  A second mixer predicts the
+letters of known words, wherever words of the class part, from the uses of those that
+begin alike and from the letters before.  Words that the training texts lack form a class
+of their own: a third mixer predicts all their bits from the letters before.  A new word that a text repeats is spelled once; each
 later use is drawn from the text's earlier new words.  To learn where new words stand, a training text counts
 as if its own occurrence of each word were missing.
 
@@ -27,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from daily_events.llm.bitmix import BitMixer, counted
+from daily_events.llm.forks import Forks, forks
 from daily_events.llm.work import arrow_schema, read_table, remainder, settled
 
 #: Neighbouring ids scored together.
@@ -39,6 +41,13 @@ CLASS_BITS = 6
 #: Slots of each context table.
 CLASS_SLOTS, LETTER_SLOTS = 1 << 18, 1 << 18
 
+#: Bytes of a word that name its family, the words of a class that begin alike.
+BEGINNING = 3
+#: Families handled at once.
+FAMILIES = 20
+#: Mixing weights of forks, by the binary logarithm of the uses behind them.
+FORK_GATES = 32
+
 #: Weight of a word not yet used in its text, against 1 for each earlier new word there.
 FRESH = 1000.0
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
@@ -70,25 +79,75 @@ def class_bits(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     return slots % CLASS_SLOTS, np.repeat(np.arange(CLASS_BITS), len(classes)), bit
 
 
-def letter_bits(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Context slots, gates and values of the bits that spell words, and each bit's word."""
-    text = np.frombuffer(b"".join(w + b" " for w in words), np.uint8).astype(np.int64)
-    sizes = np.array([len(w) + 1 for w in words], np.int64)
-    ends = sizes.cumsum()
-    place = np.arange(len(text)) - np.repeat(ends - sizes, sizes)
-    context, slots_by_order = np.zeros(len(text), np.int64), []
+def _joined(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of words end to end, and the size of each word."""
+    return np.frombuffer(b"".join(words), np.uint8), np.array([len(w) for w in words], np.int64)
+
+
+def _letter_contexts(text: np.ndarray, at: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """What the one to five bytes before those ``at`` are; these stand at ``place`` in their words."""
+    context, contexts = np.zeros(len(at), np.int64), []
     for back in range(1, 6):
-        before = np.where(place >= back, np.concatenate([np.zeros(back, np.int64), text])[: len(text)], 32)
+        before = np.where(place >= back, text[np.maximum(at - back, 0)], 32)
         context = (context * 0x2F0B4C47 + before + 1) & 0xFFFFFFFF
-        slots_by_order.append(context)
-    slots, gates, bits = [], [], []
-    for k in range(8):
-        node = (1 << k) | (text >> (8 - k))
-        slots.append(np.stack([((c * 0x9E3779B1 + node * 0x85EBCA6B) & 0xFFFFFFFF) >> 14 for c in slots_by_order]))
-        gates.append(np.minimum(place, 3) * 8 + k)
-        bits.append((text >> (7 - k)) & 1)
-    owner = np.tile(np.repeat(np.arange(len(words)), sizes), 8)
-    return np.concatenate(slots, axis=1), np.concatenate(gates), np.concatenate(bits), owner
+        contexts.append(context)
+    return np.stack(contexts)
+
+
+def _letter_slots(contexts: np.ndarray, letter: np.ndarray, bit: np.ndarray | int) -> np.ndarray:
+    """Slots that predict a bit of each letter from its contexts and the bits before."""
+    node = (1 << bit) | (letter >> (8 - bit))
+    return ((contexts * 0x9E3779B1 + node * 0x85EBCA6B) & 0xFFFFFFFF) >> 14
+
+
+def letter_bits(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Context slots, gates and values of the bits that spell words, and each bit's word."""
+    text, sizes = _joined([w + b" " for w in words])
+    at = np.arange(len(text))
+    place = at - np.repeat(sizes.cumsum() - sizes, sizes)
+    contexts, letters = _letter_contexts(text, at, place), text.astype(np.int64)
+    slots = np.concatenate([_letter_slots(contexts, letters, k) for k in range(8)], axis=1)
+    gates = np.concatenate([np.minimum(place, 3) * 8 + k for k in range(8)])
+    bits = np.concatenate([(letters >> (7 - k)) & 1 for k in range(8)])
+    return slots, gates, bits, np.tile(np.repeat(np.arange(len(words)), sizes), 8)
+
+
+def word_forks(families: list[bytes], spellings: list[bytes], shared: int) -> tuple[Forks, np.ndarray]:
+    """Forks between sorted words after ``shared`` equal bytes, and their context slots.
+
+    A family starts with the class, as one byte; spellings end with a blank.
+    """
+    found = forks([f[:1] + s for f, s in zip(families, spellings, strict=True)], 8 * shared)
+    text, sizes = _joined(spellings)
+    place = found.depth // 8 - 1
+    at = (sizes.cumsum() - sizes)[found.before] + place
+    return found, _letter_slots(_letter_contexts(text, at, place), text[at].astype(np.int64), found.depth % 8)
+
+
+def _fork_inputs(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gates of forks and the log odds of a 1, by the uses of the words on both sides."""
+    gate = np.log2(np.maximum(zeros + ones, 1)).astype(np.int64)
+    return np.minimum(gate, FORK_GATES - 1), np.log(np.maximum(ones, 0.5) / np.maximum(zeros, 0.5))
+
+
+def fork_lessons(found: Forks, slots: np.ndarray, count: np.ndarray) -> tuple:
+    """What a mixer learns from forks: both bits of each, as often as words go on with them.
+
+    Each use is predicted from all others.  Words used once don't count, as they would be
+    new without their only use.
+    """
+    zeros, ones = found.sums(count)
+    times = np.stack(found.sums(np.where(count > 1, count, 0)), axis=1).ravel().astype(np.float64)
+    without = np.stack([zeros - 1, zeros], axis=1).ravel(), np.stack([ones, ones - 1], axis=1).ravel()
+    gate, odds = _fork_inputs(*without)
+    return np.repeat(slots, 2, axis=1), gate, np.tile([0, 1], len(zeros)), [odds], times
+
+
+def fork_costs(mixer: BitMixer, found: Forks, slots: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """log10 of the probability that the bits at its forks give to each word."""
+    gate, odds = _fork_inputs(*found.sums(count))
+    zero, one = (mixer.cost(slots, gate, np.full(len(gate), bit), [odds]) for bit in (0, 1))
+    return found.along(zero, one, len(count))
 
 
 def repeated_cost(word: np.ndarray, owner: np.ndarray, spelled: np.ndarray, texts: int) -> np.ndarray:
@@ -185,6 +244,50 @@ def _trained(df: DataFrame, mixer: BitMixer, bits: Callable[[pa.RecordBatch], tu
     return mixer.settled_on(values)
 
 
+def _families(words: DataFrame) -> DataFrame:
+    """Families of ``words`` (word, count, class), each with its sorted spellings and their counts."""
+    spelling = F.concat("word", F.lit(b" "))
+    family = F.concat(F.char("class").cast("binary"), F.substring(spelling, 1, BEGINNING)).alias("family")
+    return words.groupBy(family).agg(F.sort_array(F.collect_list(F.struct(spelling.alias("spelling"), "count"))).alias("words"))
+
+
+def _known_words(families: DataFrame, letters: np.ndarray) -> DataFrame:
+    """All words with count, class and ``cost``: log10 of their probability within the class.
+
+    ``letters`` has the context counts of letters.  Each task finds the forks within its
+    families.  Those between families follow from a table of the families' uses, whose size
+    the number of different beginnings bounds.
+    """
+
+    def within(batch: pa.RecordBatch) -> tuple[Forks, np.ndarray, np.ndarray]:
+        spellings, count = batch.column("words").flatten().flatten()
+        sizes = pc.list_value_length(batch.column("words")).to_pylist()
+        family = [f for f, size in zip(batch.column("family").to_pylist(), sizes, strict=True) for _ in range(size)]
+        return *word_forks(family, spellings.to_pylist(), 1 + BEGINNING), count.to_numpy()
+
+    mixer = _trained(families, BitMixer(letters, FORK_GATES, given=1), lambda batch: fork_lessons(*within(batch)), rows=FAMILIES)
+    uses = families.select("family", F.expr("aggregate(words.count, 0L, (a, b) -> a + b)").alias("count")).toArrow().sort_by("family")
+    names = uses["family"].combine_chunks()
+    beginnings = names.to_pylist()
+    between = fork_costs(mixer, *word_forks(beginnings, [b[1:] for b in beginnings], 1), uses["count"].to_numpy())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, FAMILIES):
+                batch = whole.slice(start, FAMILIES)
+                spellings, count = batch.column("words").flatten().flatten()
+                sizes = pc.list_value_length(batch.column("words")).to_numpy()
+                kind = np.array([f[0] for f in batch.column("family").to_pylist()], np.int32)
+                shared = between[pc.index_in(batch.column("family"), value_set=names).to_numpy()]
+                cost = fork_costs(mixer, *within(batch)) + np.repeat(shared, sizes)
+                # Steps of about a thousandth of a digit take little room in shuffles.
+                cost = pa.array((cost * 1024).round() / 1024, pa.float32())
+                columns = [pc.binary_slice(spellings, 0, -1), count, pa.array(np.repeat(kind, sizes)), cost]
+                yield pa.RecordBatch.from_arrays(columns, names=["word", "count", "class", "cost"])
+
+    return families.mapInArrow(run, "word binary, count long, class int, cost float")
+
+
 def _laid_out(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Classes of a batch of texts end to end, and where each text starts."""
     texts = column.to_pylist()
@@ -207,23 +310,20 @@ def likelihoods(docs: DataFrame, training: Column) -> DataFrame:
     needed = settled(spark, _chunk_words(texts, groups), "words")
 
     by_group = [F.sum(f"n{g}") for g in range(GROUPS)]
-    summed = needed.groupBy("word").agg(*(s.alias(f"n{g}") for g, s in enumerate(by_group)))
+    # Words that a chunk has in held-out texts only add nothing.
+    used = needed.filter(" + ".join(f"n{g}" for g in range(GROUPS)) + " > 0")
+    summed = used.groupBy("word").agg(*(s.alias(f"n{g}") for g, s in enumerate(by_group)))
     count = sum((F.col(f"n{g}") for g in range(1, GROUPS)), F.col("n0"))
     most = F.greatest(*(F.col(f"n{g}") for g in range(GROUPS)))
     group = F.coalesce(*(F.when(F.col(f"n{g}") == most, g) for g in range(GROUPS)))
     rare = F.least(F.floor(F.log2("count") / 3), F.lit(RANGES - 1))
-    vocabulary = settled(
-        spark,
-        summed.withColumn("count", count)
-        .filter("count > 0")
-        .select("word", "count", (group * RANGES + rare).cast("int").alias("class")),
-        "vocabulary",
-    )
-    per_class = vocabulary.groupBy("class").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect()
+    classed = summed.withColumn("count", count).select("word", "count", (group * RANGES + rare).cast("int").alias("class"))
+    families = settled(spark, _families(classed), "families")
+    vocabulary = families.select(F.inline("words"))
+    total = vocabulary.agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).first()
     ends = texts.filter("training").count()
-    class_tokens = {r["class"]: r.tokens for r in per_class}
-    n = sum(class_tokens.values()) + ends
-    distinct = sum(r.words for r in per_class) + (ends > 0)
+    n = (total.tokens or 0) + ends
+    distinct = total.words + (ends > 0)
 
     def spelled_bits(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return letter_bits(batch.column(0).to_pylist())[:3]
@@ -232,9 +332,10 @@ def likelihoods(docs: DataFrame, training: Column) -> DataFrame:
         slots, _, bits = spelled_bits(batch)
         return counted(slots, bits, LETTER_SLOTS)
 
-    spellings = vocabulary.select("word")
+    spellings = vocabulary.select(F.expr("substring(spelling, 1, length(spelling) - 1)"))
     letters = _summed_tables(spellings, letter_counts, (5, LETTER_SLOTS), rows=5000)
     speller = _trained(spellings, BitMixer(letters, 32), spelled_bits, rows=500)
+    known = _known_words(families, letters)
 
     base = lambda c: np.log10((c + 0.5) / (n + 0.5 * (distinct + 1)))
     schema = "doc_id long, training boolean, n_tokens long, n_known long, n_bytes long, base_score double, inner double, classes binary, learned binary"
@@ -255,10 +356,9 @@ def likelihoods(docs: DataFrame, training: Column) -> DataFrame:
         spellings = words["word"].combine_chunks()
         count = words["count"].to_numpy().astype(np.float64)
         kind = words["class"].to_numpy().astype(np.int64)
-        totals = np.array([class_tokens.get(k, 1) for k in range(NEW + 1)], np.float64)
         # One more entry for the end, and one for new words, whose cost follows from their letters.
         base_cost = np.concatenate([base(count), [base(ends), base(0)]])
-        inner_cost = np.concatenate([np.log10(count / totals[kind]), [0.0, 0.0]])
+        inner_cost = np.concatenate([words["cost"].to_numpy(), [0.0, 0.0]])
         classes = np.concatenate([kind, [END, NEW]]).astype(np.uint8)
         without = np.log2(np.maximum(count - 1, 1)) // 3
         learned = np.where(count == 1, NEW, kind // RANGES * RANGES + np.minimum(without, RANGES - 1))
@@ -291,7 +391,7 @@ def likelihoods(docs: DataFrame, training: Column) -> DataFrame:
             out.append(pa.RecordBatch.from_arrays(columns, schema=arrow))
         return pa.Table.from_batches(out, schema=arrow)
 
-    looked_up = needed.select("chunk", "word").join(vocabulary, "word")
+    looked_up = needed.select("chunk", "word").join(known, "word")
     chunks = texts.select(_chunk(), "doc_id", "training", "text").groupBy("chunk").cogroup(looked_up.groupBy("chunk"))
     encoded = settled(spark, chunks.applyInArrow(coded, schema), "encoded")
 
